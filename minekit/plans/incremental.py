@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from minekit.operators import text as ops
+from minekit.plans import corpus as corpus_plans
 from minekit.runtime import job_dir, one_row, try_read_parquet
 from minekit.sources.corpus import read_corpus
 
@@ -95,3 +96,7 @@ def corpus_pmi_incremental(spark: SparkSession, data_dir: str, threshold: int =
     merge_new_lines(spark, read_corpus(spark, data_dir), base)
     pmi_from_totals(spark, base, threshold).write.mode("overwrite").parquet(f"{base}/pmi/t={threshold}")
     return spark.read.parquet(f"{base}/pmi/t={threshold}")
+
+
+# DuckDB: after merging every line the table equals the batch PMI table.
+CORPUS_PMI_INCREMENTAL_SQL = corpus_plans.CORPUS_PMI_SQL

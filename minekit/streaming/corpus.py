@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from minekit.operators import text as ops
 from minekit.operators.text import spread_pairs
+from minekit.plans import corpus as corpus_plans
 from minekit.runtime import job_dir, one_row
 from minekit.streaming.common import run_until_caught_up, stream_table
 
@@ -95,3 +96,8 @@ def corpus_pmi_stream(spark: SparkSession, data_dir: str, threshold: int = THRES
 
     run_until_caught_up(counts, on_batch, base + "/checkpoint", max_batches=max_batches)
     return spark.read.parquet(base + "/pmi")
+
+
+# DuckDB: the final tables equal the batch jobs' results over the whole table.
+TOKEN_COUNTS_STREAM_SQL = corpus_plans.TOKEN_LINE_PROBABILITIES_SQL
+CORPUS_PMI_STREAM_SQL = corpus_plans.CORPUS_PMI_SQL

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from minekit.plans import graph as graph_plans
 from minekit.runtime import job_dir
 from minekit.sources.adjacency import split_adjacency
 from minekit.streaming.common import run_until_caught_up, stream_table
@@ -41,3 +42,7 @@ def out_degree_histogram_stream(spark: SparkSession, data_dir: str, out_dir: str
 
     run_until_caught_up(degrees, on_batch, base + "/checkpoint", "update", max_batches)
     return spark.read.parquet(base + "/histogram")
+
+
+# DuckDB: the final histogram equals the batch histogram.
+OUT_DEGREE_HISTOGRAM_STREAM_SQL = graph_plans.OUT_DEGREE_HISTOGRAM_SQL

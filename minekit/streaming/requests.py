@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from minekit.operators import lookups
+from minekit.plans import requests as request_plans
 from minekit.runtime import job_dir
 from minekit.sources.corpus import read_corpus
 from minekit.sources.requests import classify_requests, pair_requests, partner_requests
@@ -63,3 +64,20 @@ def word_top_partners_stream(spark: SparkSession, data_dir: str, out_dir: str |
 
     run_until_caught_up(_requests(spark, data_dir), on_batch, base + "/checkpoint", "append", max_batches)
     return spark.read.parquet(base + "/answers").drop("batch")
+
+
+# DuckDB: the final pair answers equal the batch lookup plus each request's asked_at.
+WORD_PAIR_LOOKUP_STREAM_SQL = request_plans.WORD_PAIR_LOOKUP_SQL.replace(
+    "SELECT request_id, token1, token2, cooc_count, lift, CASE WHEN lift > 0 THEN log10(lift) END AS pmi\nFROM lifted",
+    "SELECT l.request_id, a.asked_at, l.token1, l.token2, l.cooc_count, l.lift,\n"
+    "       CASE WHEN l.lift > 0 THEN log10(l.lift) END AS pmi\n"
+    "FROM lifted l JOIN (SELECT request_id, any_value(asked_at)::TIMESTAMP AS asked_at FROM word_requests GROUP BY request_id) a\n"
+    "  USING (request_id)",
+)
+
+# DuckDB: the final partner answers equal the batch ones without lift and pmi.
+WORD_TOP_PARTNERS_STREAM_SQL = (
+    "SELECT request_id, token, token_count, rank, partner, cooc_count, share FROM ("
+    + request_plans.WORD_TOP_PARTNERS_SQL
+    + ")"
+)
