@@ -1,5 +1,6 @@
 """Compare a Spark result with a DuckDB query over the same parquet tables."""
 
+import datetime
 import math
 import os
 
@@ -24,9 +25,11 @@ def _norm(v, digits):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, digits) + 0.0
+        return round(round(v, 12), digits) + 0.0
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, digits) for x in v)
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     return v
 
 
