@@ -201,17 +201,63 @@ def frequent_token_sets(sets: DataFrame, frequent: DataFrame) -> DataFrame:
     )
 
 
+def token_ids(tokens: DataFrame) -> DataFrame:
+    """token, id: dense integer ids 1..V in token order for a table of distinct tokens.
+
+    Pair work then hashes and shuffles one 64-bit key per pair instead of two
+    strings. Ids come from a distributed global ranking, not a one-task window.
+    """
+    from minekit.operators.ranking import global_positions
+
+    ranked = global_positions(tokens.select("token"), [F.col("token")], "id")
+    return ranked.select("token", F.col("id").cast("int").alias("id"))
+
+
+def encoded_sets(sets: DataFrame, ids: DataFrame) -> DataFrame:
+    """line_id, ids: each line's tokens that have an id, as a sorted id array (lines with two or more)."""
+    occ = sets.select("line_id", F.explode("tokens").alias("token"))
+    joined = occ.join(bounded_broadcast(ids), "token")
+    return (
+        joined.groupBy("line_id")
+        .agg(F.array_sort(F.collect_list("id")).alias("ids"))
+        .filter(F.size("ids") >= 2)
+    )
+
+
+def pair_key(a, b):
+    """One 64-bit key for an id pair: ``a`` in the high 32 bits, ``b`` in the low 32."""
+    return F.shiftleft(a.cast("bigint"), 32).bitwiseOR(b.cast("bigint"))
+
+
+def decode_pairs(keyed: DataFrame, ids: DataFrame, key: str = "pair") -> DataFrame:
+    """Replace ``key`` by token1, token2 through the id table (broadcast when small)."""
+    names = bounded_broadcast(ids)
+    low = F.lit(0xFFFFFFFF)
+    split = keyed.select(
+        "*", F.shiftright(F.col(key), 32).cast("int").alias("_a"), F.col(key).bitwiseAND(low).cast("int").alias("_b")
+    ).drop(key)
+    return (
+        split.join(names.select(F.col("id").alias("_a"), F.col("token").alias("token1")), "_a")
+        .join(names.select(F.col("id").alias("_b"), F.col("token").alias("token2")), "_b")
+        .drop("_a", "_b")
+    )
+
+
 def cooccurrence_unordered(sets: DataFrame, vocab: DataFrame, threshold: int) -> DataFrame:
-    """token1 < token2, cooc_count = n(x, y) >= threshold, with frequency pruning."""
+    """token1 < token2, cooc_count = n(x, y) >= threshold, with frequency pruning.
+
+    Only tokens in at least ``threshold`` lines get ids and take part in pairs.
+    Ids follow token order, so id order equals token order within a pair.
+    """
     check_threshold(threshold)
-    frequent = vocab.filter(F.col("line_count") >= threshold).select("token")
-    pruned = frequent_token_sets(sets, frequent)
-    return (
-        unordered_pairs(pruned)
-        .groupBy("token1", "token2")
+    ids = token_ids(vocab.filter(F.col("line_count") >= threshold).select("token")).cache()
+    counted = (
+        spread_pairs(encoded_sets(sets, ids), "ids")
+        .groupBy(pair_key(F.col("a"), F.col("b")).alias("pair"))
         .agg(F.count(F.lit(1)).alias("cooc_count"))
         .filter(F.col("cooc_count") >= threshold)
     )
+    return decode_pairs(counted, ids).select("token1", "token2", "cooc_count")
 
 
 def cooccurrence_counts(lines: DataFrame, threshold: int = 50) -> DataFrame:
@@ -301,8 +347,10 @@ def distinct_pair_count(lines: DataFrame) -> DataFrame:
 
     Counted over unordered pairs and doubled; no pruning is possible here.
     """
-    pairs = unordered_pairs(line_token_sets(lines).filter(F.size("tokens") >= 2))
-    return pairs.agg((F.count_distinct("token1", "token2") * 2).alias("distinct_pairs"))
+    sets = line_token_sets(lines)
+    ids = token_ids(token_line_counts(sets).select("token"))
+    pairs = spread_pairs(encoded_sets(sets, ids), "ids")
+    return pairs.agg((F.count_distinct(pair_key(F.col("a"), F.col("b"))) * 2).alias("distinct_pairs"))
 
 
 def distinct_token_count(lines: DataFrame) -> DataFrame:

@@ -19,17 +19,23 @@ CORPUS_COLUMNS = ["line_id", "play_id", "line_no", "speaker", "text"]
 def corpus_lines(raw: DataFrame) -> DataFrame:
     """Distinct lines by ``line_id`` with text kept byte for byte (null becomes '').
 
-    The de-duplication hashes on ``line_id`` with a partial aggregate, so the
-    result is partitioned by ``line_id`` and later per-line steps need no
-    further shuffle.
+    Rows that share a ``line_id`` are whole copies of one line, so removing
+    equal rows removes repeated loads. Rows are hash-partitioned on ``line_id``
+    first: the row de-duplication then runs as a hash aggregate inside each
+    partition with no second shuffle, and the result stays partitioned by
+    ``line_id`` for the per-line steps that follow.
     """
-    return raw.select(
-        "line_id",
-        "play_id",
-        "line_no",
-        "speaker",
-        F.coalesce(F.col("text"), F.lit("")).alias("text"),
-    ).dropDuplicates(["line_id"])
+    return (
+        raw.select(
+            "line_id",
+            "play_id",
+            "line_no",
+            "speaker",
+            F.coalesce(F.col("text"), F.lit("")).alias("text"),
+        )
+        .repartition("line_id")
+        .distinct()
+    )
 
 
 def read_corpus(spark: SparkSession, data_dir: str, table: str = "play_lines") -> DataFrame:
