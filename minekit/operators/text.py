@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from minekit.functions.text import distinct_sorted_tokens, tokenize
-from minekit.runtime import bounded_broadcast, one_row
+from minekit.runtime import bounded_broadcast, one_row, task_count
 
 
 def check_threshold(threshold) -> int:
@@ -103,21 +103,6 @@ def top_tokens(lines: DataFrame, k: int = 50) -> DataFrame:
 
 # Positions per block when a line's pairs are spread over tasks.
 PAIR_BLOCK = 64
-PAIR_PARTITIONS_CONF = "minekit.pair.partitions"
-
-
-def pair_partitions(spark) -> int:
-    """Tasks that generate pairs: ``minekit.pair.partitions`` or the larger of the
-    shuffle partition count and the default parallelism."""
-    configured = spark.conf.get(PAIR_PARTITIONS_CONF, None)
-    if configured:
-        return int(configured)
-    return max(
-        int(spark.conf.get("spark.sql.shuffle.partitions")),
-        spark.sparkContext.defaultParallelism,
-    )
-
-
 def spread_pairs(df: DataFrame, arr: str, line_col: str = "line_id", keep: tuple = ()) -> DataFrame:
     """``a``, ``b`` for every two positions i < j of each row's array.
 
@@ -127,7 +112,7 @@ def spread_pairs(df: DataFrame, arr: str, line_col: str = "line_id", keep: tuple
     no task holds more than a block's share of one line however long the line,
     and small inputs that sit in one partition still pair in parallel.
     """
-    n_tasks = pair_partitions(df.sparkSession)
+    n_tasks = task_count(df.sparkSession)
     size = F.size(F.col(arr))
     last_block = F.floor((size - 2) / PAIR_BLOCK).cast("int")
     blocks = (

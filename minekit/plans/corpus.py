@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from minekit.operators import text as ops
 from minekit.runtime import job_dir
-from minekit.sources.corpus import read_corpus
+from minekit.sources.corpus import CORPUS_COLUMNS, read_corpus
 
 PMI_THRESHOLD = 50
 TOP_TOKENS = 50
@@ -20,7 +20,7 @@ TOP_PAIRS = 100
 
 def read_corpus_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per distinct line_id: line_id, play_id, line_no, speaker, text ('' for null)."""
-    return read_corpus(spark, data_dir)
+    return read_corpus(spark, data_dir, columns=CORPUS_COLUMNS)
 
 
 def tokenize_corpus(spark: SparkSession, data_dir: str) -> DataFrame:

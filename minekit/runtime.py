@@ -18,6 +18,21 @@ from pyspark.sql.utils import AnalysisException
 BROADCAST_ROW_LIMIT = 2_000_000
 
 OUTPUT_DIR_CONF = "minekit.output.dir"
+TASKS_CONF = "minekit.tasks"
+
+
+def task_count(spark: SparkSession) -> int:
+    """Partitions for per-line work: ``minekit.tasks`` or the larger of the shuffle
+    partition count and the default parallelism.
+
+    Per-line work (tokenizing, pairing) can cost far more than its input
+    bytes suggest, so these shuffles use a fixed count that adaptive
+    execution does not merge away.
+    """
+    configured = spark.conf.get(TASKS_CONF, None)
+    if configured:
+        return int(configured)
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
 def output_root(spark: SparkSession) -> str:
