@@ -26,12 +26,23 @@ MAX_ITERATIONS = 1000
 
 
 def prepare_graph(graph: DataFrame) -> DataFrame:
-    """Adjacency hash-partitioned by node and cached for the iterations."""
+    """Adjacency hash-partitioned by node and cached for the iterations.
+
+    A graph that is already cached is taken as prepared and returned as is.
+    """
+    if graph.is_cached:
+        return graph
     spark = graph.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return graph.select("node", "neighbors", "degree").repartition(parts, "node").cache()
 
 
+def _release(prepared: DataFrame, given: DataFrame) -> None:
+    """Drop the cache made by ``prepare_graph`` once the results no longer need it."""
+    if prepared is not given:
+        prepared.unpersist()
+
+
 def require_node(graph: DataFrame, node: int) -> None:
     if not graph.filter(F.col("node") == F.lit(node)).limit(1).collect():
         raise ValueError(f"source {node} is not a node of the graph")
@@ -81,12 +92,14 @@ def ppr_ranks(graph: DataFrame, source: int, iterations: int = 3, alpha: float =
     """The sparse rank vector (node, rank) after a fixed number of iterations."""
     if iterations < 0:
         raise ValueError("iterations must be >= 0")
-    graph = prepare_graph(graph)
+    given, graph = graph, prepare_graph(graph)
     require_node(graph, source)
     keep = checkpoint or (lambda df, i: cut_lineage(df))
     ranks = start_vector(graph, source)
     for i in range(1, iterations + 1):
         ranks = keep(ppr_step(ranks, graph, source, alpha), i)
+    if iterations:
+        _release(graph, given)
     return ranks
 
 
@@ -102,22 +115,25 @@ def ppr_converged(graph: DataFrame, source: int, alpha: float = 0.5, tolerance:
     stops the loop early (returning what exists) when it returns ``False``.
     Raises ``RuntimeError`` when ``max_iterations`` pass without convergence.
     """
-    graph = prepare_graph(graph)
+    given, graph = graph, prepare_graph(graph)
     require_node(graph, source)
     if tolerance is None:
         tolerance = 0.5 / graph.count()
     keep = checkpoint or (lambda df, i: cut_lineage(df))
     ranks, done = start if start else (start_vector(graph, source), 0)
-    while True:
-        if done >= max_iterations:
-            raise RuntimeError(f"no convergence within {max_iterations} iterations")
-        new = keep(ppr_step(ranks, graph, source, alpha), done + 1)
-        delta = rank_delta(ranks, new).first()["delta"]
-        ranks, done = new, done + 1
-        if on_iteration is not None and on_iteration(done, delta) is False and delta >= tolerance:
-            return ranks, done
-        if delta < tolerance:
-            return ranks, done
+    try:
+        while True:
+            if done >= max_iterations:
+                raise RuntimeError(f"no convergence within {max_iterations} iterations")
+            new = keep(ppr_step(ranks, graph, source, alpha), done + 1)
+            delta = rank_delta(ranks, new).first()["delta"]
+            ranks, done = new, done + 1
+            if on_iteration is not None and on_iteration(done, delta) is False and delta >= tolerance:
+                return ranks, done
+            if delta < tolerance:
+                return ranks, done
+    finally:
+        _release(graph, given)
 
 
 def top_ranks(ranks: DataFrame, k: int = 10, by: list[str] | None = None) -> DataFrame:
@@ -139,13 +155,15 @@ def top_ranks(ranks: DataFrame, k: int = 10, by: list[str] | None = None) -> Dat
 def multi_source_ppr(graph: DataFrame, sources: DataFrame, iterations: int = 3, alpha: float = 0.5) -> DataFrame:
     """source, node, rank after ``iterations`` for every source in ``sources`` (column ``source``)
     that is a node, all sources advancing together in one job per iteration."""
-    graph = prepare_graph(graph)
+    given, graph = graph, prepare_graph(graph)
     valid = sources.select(F.col("source").cast("bigint").alias("node")).distinct().join(
         graph.select("node"), "node", "left_semi"
     )
     ranks = valid.select(F.col("node").alias("source"), "node", F.lit(1.0).alias("rank"))
     for _ in range(iterations):
         ranks = cut_lineage(multi_source_step(ranks, graph, alpha))
+    if iterations:
+        _release(graph, given)
     return ranks
 
 
@@ -160,7 +178,7 @@ def ppr_truncated(graph: DataFrame, source: int, alpha: float = 0.5, epsilon: fl
     is bounded by the mass above the threshold instead of the reached graph.
     The per-iteration error is at most the mass of nodes below the threshold.
     """
-    graph = prepare_graph(graph)
+    given, graph = graph, prepare_graph(graph)
     require_node(graph, source)
     if tolerance is None:
         tolerance = 0.5 / graph.count()
@@ -176,5 +194,7 @@ def ppr_truncated(graph: DataFrame, source: int, alpha: float = 0.5, epsilon: fl
         delta = rank_delta(ranks, new).first()["delta"]
         ranks, done = new, done + 1
         if delta < tolerance:
+            _release(graph, given)
             return ranks, done
+    _release(graph, given)
     raise RuntimeError(f"no convergence within {max_iterations} iterations")

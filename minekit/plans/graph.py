@@ -99,7 +99,9 @@ def rank_delta(spark: SparkSession, data_dir: str, source: int = SOURCE,
     graph = ppr.prepare_graph(read_graph(spark, data_dir))
     before = ppr.ppr_ranks(graph, source, iteration - 1, alpha)
     after = ppr.ppr_ranks(graph, source, iteration, alpha)
-    return ppr.rank_delta(before, after)
+    delta = ppr.cut_lineage(ppr.rank_delta(before, after))
+    graph.unpersist()
+    return delta
 
 
 def ppr_converged(spark: SparkSession, data_dir: str, source: int = SOURCE, alpha: float = JUMP) -> DataFrame:
@@ -121,6 +123,7 @@ def ppr_converged_sweep(spark: SparkSession, data_dir: str, source: int = SOURCE
                 F.lit(done).cast("int").alias("iterations"),
             )
         )
+    graph.unpersist()
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
@@ -147,6 +150,7 @@ def ppr_mass_by_iteration(spark: SparkSession, data_dir: str, source: int = SOUR
                 F.lit(i).cast("int").alias("iteration"), "reached", "total_mass", "delta"
             )
         )
+    graph.unpersist()
     out = rows[0]
     for r in rows[1:]:
         out = out.unionByName(r)
@@ -182,6 +186,7 @@ def ppr_converged_resumable(spark: SparkSession, data_dir: str, source: int = SO
             done = int(last["iteration"])
             vec = spark.read.parquet(f"{base}/iterations/i={done}")
             if last["delta"] < tolerance:
+                graph.unpersist()
                 return vec.select("node", "rank", F.lit(done).cast("int").alias("iterations"))
             start = (vec, done)
 
@@ -200,8 +205,11 @@ def ppr_converged_resumable(spark: SparkSession, data_dir: str, source: int = SO
         if stop_after is not None and started[0] >= stop_after and delta >= tolerance:
             raise JobInterrupted(f"stopped after iteration {i}")
 
-    ranks, done = ppr.ppr_converged(graph, source, alpha, tolerance, start=start, checkpoint=save,
-                                    on_iteration=record)
+    try:
+        ranks, done = ppr.ppr_converged(graph, source, alpha, tolerance, start=start, checkpoint=save,
+                                        on_iteration=record)
+    finally:
+        graph.unpersist()
     return ranks.select("node", "rank", F.lit(done).cast("int").alias("iterations"))
 
 
