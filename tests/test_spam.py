@@ -159,3 +159,23 @@ def test_instances_parse(spark):
     folder = data_dir(spark, spam_train=rows)
     got = {r["line_id"]: (r["doc_id"], r["label"], r["features"], r["usable"]) for r in spam.read_instances(spark, folder).collect()}
     assert got == {1: ("x1", "spam", ["f1", "f1"], True), 2: ("x2", "HAM", [], False)}
+
+
+def test_dirty_tables_match_brute_force(spark, odd):
+    train = spark.read.parquet(f"{odd}/spam_train.parquet").filter("collection = 'feed_a'").orderBy("line_id").collect()
+    want = brute_force([r["line"].split() for r in train])
+    assert close(weights(spam.spam_train_model(spark, odd)), want, 1e-12)
+    saved = {}
+    for r in spark.read.parquet(f"{odd}/model_lines.parquet").collect():
+        if r["line"].strip():
+            f, v = ast.literal_eval(r["line"].strip())
+            saved[f] = float(v)
+    tests = spark.read.parquet(f"{odd}/spam_test.parquet").collect()
+    got = {r["line_id"]: r["score"] for r in spam.spam_classify(spark, odd).collect()}
+    expected = {}
+    for r in tests:
+        words = r["line"].split()
+        if len(words) >= 2:
+            expected[r["line_id"]] = sum(saved.get(f, 0.0) for f in words[2:])
+    assert got.keys() == expected.keys()
+    assert all(math.isclose(got[k], expected[k], abs_tol=1e-9) for k in expected)

@@ -142,3 +142,18 @@ def test_oracles_on_dirty_tables(spark, odd, job, sql):
 
 def test_position_pairs_oracle(spark, sf001):
     assert_same(corpus.corpus_pair_position_counts(spark, sf001), sf001, corpus.PAIR_POSITION_COUNTS_SQL)
+
+
+def test_text_files_feed_the_same_jobs(spark, scratch):
+    import os
+
+    from minekit.sources.text_files import text_corpus
+
+    folder = os.path.join(scratch, "text-corpus")
+    os.makedirs(folder, exist_ok=True)
+    with open(os.path.join(folder, "plays.txt"), "w", encoding="utf-8") as fh:
+        fh.write("\n".join(CORPUS) + "\n")
+    lines = corpus_lines(text_corpus(spark, folder), ("line_id", "text"))
+    assert ops.line_count(lines).first()["line_count"] == 6
+    rows = ops.pmi(lines, 2).collect()
+    assert sorted((r["token1"], r["token2"]) for r in rows) == [("cat", "the"), ("the", "cat")]
