@@ -22,6 +22,7 @@ JOBS = {
     "corpus_pmi": corpus.corpus_pmi,
     "pmi_ranked": corpus.corpus_pmi_ranked,
     "corpus_summary": corpus.corpus_summary,
+    "corpus_pmi_by_play": corpus.corpus_pmi_by_play,
     "corpus_pmi_incremental": incremental.corpus_pmi_incremental,
     "approx_distinct_tokens": approx.approx_distinct_tokens,
     "approx_distinct_pairs": approx.approx_distinct_pairs,

@@ -358,3 +358,46 @@ def corpus_profile(lines: DataFrame) -> DataFrame:
         .crossJoin(one_row(distinct_pair_count(lines)))
         .select("lines", "empty_lines", "token_occurrences", "distinct_tokens", "distinct_pairs")
     )
+
+
+def pmi_by_group(lines: DataFrame, group: str, threshold: int) -> DataFrame:
+    """PMI within each value of ``group``: ``group``, token1, token2, pmi, cooc_count,
+    token1_count, token2_count, with N, n(x) and n(x, y) counted over that group's lines.
+
+    Pairs aggregate on (group, 64-bit id pair) with partial aggregation, so a
+    group holding a large share of the lines is split across tasks like any
+    other work; only tokens frequent within their own group are paired.
+    """
+    check_threshold(threshold)
+    sets = lines.select("line_id", group, distinct_sorted_tokens(tokenize(F.col("text"))).alias("tokens"))
+    occ = sets.select("line_id", group, F.explode("tokens").alias("token"))
+    vocab = occ.groupBy(group, "token").agg(F.count(F.lit(1)).alias("line_count")).cache()
+    frequent = vocab.filter(F.col("line_count") >= threshold).select(group, "token").cache()
+    ids = token_ids(frequent.select("token").distinct()).cache()
+    kept = occ.join(bounded_broadcast(frequent), [group, "token"], "left_semi").join(bounded_broadcast(ids), "token")
+    enc = (
+        kept.groupBy("line_id", group)
+        .agg(F.array_sort(F.collect_list("id")).alias("ids"))
+        .filter(F.size("ids") >= 2)
+    )
+    counted = (
+        spread_pairs(enc, "ids", keep=(group,))
+        .groupBy(group, pair_key(F.col("a"), F.col("b")).alias("pair"))
+        .agg(F.count(F.lit(1)).alias("cooc_count"))
+        .filter(F.col("cooc_count") >= threshold)
+    )
+    pairs = decode_pairs(counted, ids)
+    sizes = lines.groupBy(group).agg(F.count(F.lit(1)).alias("_n"))
+    joined = (
+        pairs.join(vocab.select(group, F.col("token").alias("token1"), F.col("line_count").alias("token1_count")),
+                   [group, "token1"])
+        .join(vocab.select(group, F.col("token").alias("token2"), F.col("line_count").alias("token2_count")),
+              [group, "token2"])
+        .join(sizes, group)
+    )
+    lift = lift_expr("cooc_count", "_n", "token1_count", "token2_count")
+    one_way = joined.select(group, "token1", "token2", "cooc_count", "token1_count", "token2_count",
+                            F.log10(lift).alias("pmi"))
+    return mirror_pairs(
+        one_way, ["pmi", "cooc_count", group], swap={"token1_count": "token2_count", "token2_count": "token1_count"}
+    ).select(group, "token1", "token2", "pmi", "cooc_count", "token1_count", "token2_count")

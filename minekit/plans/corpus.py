@@ -90,6 +90,17 @@ def corpus_pmi_ranked(
     return ops.pmi_ranked(read_corpus(spark, data_dir), threshold, k)
 
 
+def corpus_pmi_by_play(spark: SparkSession, data_dir: str, threshold: int = 20) -> DataFrame:
+    """play_id, token1, token2, pmi, cooc_count, token1_count, token2_count: PMI within each play.
+
+    N, n(x) and n(x, y) count the lines of one play, so plays of very
+    different sizes can be compared; pairs need ``threshold`` shared lines in
+    the play.
+    """
+    lines = read_corpus(spark, data_dir, columns=("line_id", "play_id", "text"))
+    return ops.pmi_by_group(lines, "play_id", threshold)
+
+
 def corpus_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row: lines, empty_lines, token_occurrences, distinct_tokens, distinct_pairs."""
     return ops.corpus_profile(read_corpus(spark, data_dir))
@@ -198,3 +209,23 @@ SELECT (SELECT n FROM n) AS lines,
        (SELECT count(*) FROM vocab)::BIGINT AS distinct_tokens,
        (SELECT 2 * count(*) FROM (SELECT DISTINCT token1, token2 FROM pairs))::BIGINT AS distinct_pairs
 """
+
+# DuckDB: PMI within each play, threshold 20.
+CORPUS_PMI_BY_PLAY_SQL = "WITH" + CORPUS_TOKENS_SQL + """,
+pocc AS (SELECT DISTINCT o.line_id, l.play_id, o.token FROM occ o JOIN lines l USING (line_id)),
+pvocab AS (SELECT play_id, token, count(*)::BIGINT AS line_count FROM pocc GROUP BY play_id, token),
+psize AS (SELECT play_id, count(*)::BIGINT AS n FROM lines GROUP BY play_id),
+pfocc AS (SELECT p.* FROM pocc p JOIN pvocab v USING (play_id, token) WHERE v.line_count >= 20),
+pcooc AS (
+  SELECT a.play_id, a.token AS token1, b.token AS token2, count(*)::BIGINT AS cooc_count
+  FROM pfocc a JOIN pfocc b ON a.line_id = b.line_id AND a.token <> b.token
+  GROUP BY a.play_id, a.token, b.token HAVING count(*) >= 20
+)
+SELECT c.play_id, c.token1, c.token2,
+       log10((c.cooc_count::DOUBLE * s.n) / (v1.line_count::DOUBLE * v2.line_count)) AS pmi,
+       c.cooc_count, v1.line_count AS token1_count, v2.line_count AS token2_count
+FROM pcooc c
+JOIN pvocab v1 ON v1.play_id = c.play_id AND v1.token = c.token1
+JOIN pvocab v2 ON v2.play_id = c.play_id AND v2.token = c.token2
+JOIN psize s ON s.play_id = c.play_id
+"""

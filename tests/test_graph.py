@@ -27,6 +27,7 @@ def leaking(spark):
 
 
 def test_parse_dirty_lines(spark):
+    # Made-up adjacency lines, deliberately malformed in places.
     lines = ["5\t6  7 ", "  ", "5 6 7", "8 n/a", "9 99999999999999999999", "5 8", "10", "17x 1", "007 5"]
     folder = data_dir(spark, peer_adjacency=adjacency(lines))
     got = {r["node"]: (r["neighbors"], r["degree"]) for r in graph.read_adjacency(spark, folder).collect()}

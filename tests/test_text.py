@@ -134,6 +134,7 @@ def test_result_does_not_depend_on_partitioning(spark, sf001):
         ("corpus_pmi", "CORPUS_PMI_SQL"),
         ("corpus_pmi_ranked", "PMI_RANKED_SQL"),
         ("corpus_summary", "CORPUS_SUMMARY_SQL"),
+        ("corpus_pmi_by_play", "CORPUS_PMI_BY_PLAY_SQL"),
     ],
 )
 def test_oracles_on_dirty_tables(spark, odd, job, sql):
