@@ -334,6 +334,10 @@ def distinct_pair_count(lines: DataFrame) -> DataFrame:
     """
     sets = line_token_sets(lines)
     ids = token_ids(token_line_counts(sets).select("token"))
+    return _distinct_pairs(sets, ids)
+
+
+def _distinct_pairs(sets: DataFrame, ids: DataFrame) -> DataFrame:
     pairs = spread_pairs(encoded_sets(sets, ids), "ids")
     return pairs.agg((F.count_distinct(pair_key(F.col("a"), F.col("b"))) * 2).alias("distinct_pairs"))
 
@@ -353,9 +357,13 @@ def corpus_profile(lines: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("n") == 0, 1).otherwise(0)).cast("bigint").alias("empty_lines"),
         F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("token_occurrences"),
     )
+    # One vocabulary pass serves both distinct counts: the id table has a row per token.
+    sets = line_token_sets(lines)
+    ids = token_ids(token_line_counts(sets).select("token")).cache()
+    vocabulary = ids.agg(F.count(F.lit(1)).alias("distinct_tokens"))
     return (
-        basic.crossJoin(one_row(distinct_token_count(lines)))
-        .crossJoin(one_row(distinct_pair_count(lines)))
+        basic.crossJoin(one_row(vocabulary))
+        .crossJoin(one_row(_distinct_pairs(sets, ids)))
         .select("lines", "empty_lines", "token_occurrences", "distinct_tokens", "distinct_pairs")
     )
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from minekit.operators import graph as g
 from minekit.operators import ppr
-from minekit.runtime import job_dir, try_read_parquet
+from minekit.runtime import cut_lineage, job_dir, try_read_parquet
 from minekit.sources.adjacency import read_graph, read_malformed
 
 SOURCE = 0
@@ -99,7 +99,7 @@ def rank_delta(spark: SparkSession, data_dir: str, source: int = SOURCE,
     graph = ppr.prepare_graph(read_graph(spark, data_dir))
     before = ppr.ppr_ranks(graph, source, iteration - 1, alpha)
     after = ppr.ppr_ranks(graph, source, iteration, alpha)
-    delta = ppr.cut_lineage(ppr.rank_delta(before, after))
+    delta = cut_lineage(ppr.rank_delta(before, after))
     graph.unpersist()
     return delta
 
@@ -137,7 +137,7 @@ def ppr_mass_by_iteration(spark: SparkSession, data_dir: str, source: int = SOUR
     ppr.require_node(graph, source)
     vectors = [ppr.start_vector(graph, source)]
     for i in range(1, iterations + 1):
-        vectors.append(ppr.cut_lineage(ppr.ppr_step(vectors[-1], graph, source, alpha)))
+        vectors.append(cut_lineage(ppr.ppr_step(vectors[-1], graph, source, alpha)))
     rows = []
     for i, vec in enumerate(vectors):
         stats = vec.agg(F.count(F.lit(1)).alias("reached"), F.sum("rank").alias("total_mass"))
