@@ -155,20 +155,25 @@ def pair_position_counts(lines: DataFrame, min_count: int = 1) -> DataFrame:
     """token1, token2, position_pairs: sum over lines of copies(x) * copies(y), x != y.
 
     Per-line copy counts group on (line_id, token), which the line partitioning
-    already satisfies, so only the pair aggregate shuffles.
+    already satisfies. Tokens are replaced by integer ids so the pair
+    aggregate, the only large shuffle, works on one 64-bit key per pair; only
+    the counted pairs are decoded back to tokens.
     """
     occ = line_tokens(lines).select("line_id", F.explode("tokens").alias("token"))
-    copies = occ.groupBy("line_id", "token").agg(F.count(F.lit(1)).alias("copies"))
-    per_line = copies.groupBy("line_id").agg(
-        F.array_sort(F.collect_list(F.struct("token", "copies"))).alias("tc")
+    copies = occ.groupBy("line_id", "token").agg(F.count(F.lit(1)).alias("copies")).cache()
+    ids = token_ids(copies.select("token").distinct()).cache()
+    per_line = (
+        copies.join(bounded_broadcast(ids), "token")
+        .groupBy("line_id")
+        .agg(F.array_sort(F.collect_list(F.struct("id", "copies"))).alias("tc"))
     )
     pairs = spread_pairs(per_line, "tc")
     counted = (
-        pairs.groupBy(F.col("a.token").alias("token1"), F.col("b.token").alias("token2"))
+        pairs.groupBy(pair_key(F.col("a.id"), F.col("b.id")).alias("pair"))
         .agg(F.sum(F.col("a.copies") * F.col("b.copies")).alias("position_pairs"))
         .filter(F.col("position_pairs") >= min_count)
     )
-    return mirror_pairs(counted, ["position_pairs"])
+    return mirror_pairs(decode_pairs(counted, ids), ["position_pairs"]).select("token1", "token2", "position_pairs")
 
 
 def frequent_token_sets(sets: DataFrame, frequent: DataFrame) -> DataFrame:
