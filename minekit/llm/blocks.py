@@ -15,7 +15,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Text of one block of documents; a task needs about twenty times as much memory.
@@ -26,19 +26,26 @@ _CELL = "part int, block long, keys binary, counts binary"
 _ANSWER = "part int, block long, answers binary"
 
 
-def in_blocks(docs: DataFrame, id_column: str, text: str) -> tuple[DataFrame, int]:
+def in_blocks(docs: DataFrame, id_column: str, text: str, keep: bool = False) -> tuple[DataFrame, int]:
     """Deal documents into blocks of bounded text, as columns `id`, `text` and `block`.
 
+    With `keep`, a struct `rest` carries all columns but the text; `restored` brings them back.
     Returns the rows and the number of key ranges that suits them.
     """
     size = docs.agg(F.sum(F.octet_length(F.col(text)).cast("long"))).first()[0] or 0
     least = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     partitions = max(least, math.ceil(size / BLOCK_BYTES / BLOCKS_PER_PARTITION))
-    named = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text).cast("string").alias("text"))
+    rest = F.struct(*[docs[c].alias(f"c{i}") for i, c in enumerate(docs.columns) if c != text])
+    named = docs.select(docs[id_column].cast("long").alias("id"), docs[text].cast("string").alias("text"), *[rest.alias("rest")] * keep)
     block = F.pmod(F.xxhash64("id", "text"), F.lit(BLOCKS_PER_PARTITION * partitions))
     return named.withColumn("block", block).repartition(partitions, "block"), 1 << (3 * partitions).bit_length()
 
 
+def restored(docs: DataFrame, text: str) -> list[Column]:
+    """The columns of `docs`, in their order, from `text` and `rest`."""
+    return [F.col("text" if c == text else f"rest.c{i}").alias(c) for i, c in enumerate(docs.columns)]
+
+
 def ask(groups, emit: Callable, combine: Callable, ranges: int) -> DataFrame:
     """Combine the keys of all blocks.
 
