@@ -58,7 +58,7 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "text
     symbols = ask(groups, lambda own: _block_symbols(own), occurrences, ranges)
     windows = ask(groups.cogroup(symbols.groupBy("block")), lambda own, found: _block_windows(window, own, found)[0], seen_lower, ranges)
     answers = symbols.withColumn("step", F.lit(0)).union(windows.withColumn("step", F.lit(1)))
-    schema = T.StructType([rows.schema["rest"], *T._parse_datatype_string("text string, n_words long, n_removed long")])
+    schema = T.StructType([rows.schema["rest"], *T.StructType.fromDDL("text string, n_words long, n_removed long")])
     kept = groups.cogroup(answers.groupBy("block")).applyInArrow(lambda own, found: _kept(window, own, found), schema)
     columns = restored(docs, text)
     return kept.select(*columns, F.struct("n_words", "n_removed").alias("repeats"))
