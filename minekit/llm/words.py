@@ -17,8 +17,11 @@ import pyarrow.compute as pc
 #: Bytes of text that a task turns into arrays at a time; a longer document stands alone.
 SLICE_BYTES = 2 << 20
 
-_SPACE = np.zeros(256, dtype=bool)
-_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+#: 0 white space, 1 part of a word, 2 ASCII punctuation where it is kept apart.
+_KIND = np.ones(256, dtype=np.uint8)
+_KIND[[0x20, *range(0x09, 0x0E)]] = 0
+_KIND_APART = _KIND.copy()
+_KIND_APART[[c for c in range(0x21, 0x7F) if not chr(c).isalnum()]] = 2
 #: Spreads the byte values over 64 bits before they are weighted by position.
 _SPREAD = np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -64,18 +67,20 @@ def text_bytes(column: pa.Array) -> tuple[bytes, np.ndarray]:
     return raw, offsets - offsets[0]
 
 
-def words_of(column: pa.Array, lower: bool = False) -> Words:
+def words_of(column: pa.Array, lower: bool = False, marks_apart: bool = False) -> Words:
     """Split every row at white space (space, tab to carriage return) and hash its words.
 
-    `lower` folds the letters A to Z first.
+    `lower` folds the letters A to Z first. `marks_apart` makes each run of ASCII
+    punctuation a word of its own.
     """
     raw, offsets = text_bytes(column)
     if lower:
         raw = raw.translate(_LOWER)
     data = np.frombuffer(raw, dtype=np.uint8)
-    inside = ~_SPACE[data]
+    kind = (_KIND_APART if marks_apart else _KIND)[data]
+    inside = kind > 0
     begins = inside.copy()
-    begins[1:] &= ~inside[:-1]
+    begins[1:] &= kind[1:] != kind[:-1]
     rows = offsets[:-1][offsets[:-1] < len(data)]
     begins[rows] = inside[rows]  # a row's first word may follow the last row's last without a space
     start = np.flatnonzero(begins)
