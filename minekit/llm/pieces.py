@@ -35,6 +35,7 @@ VARIANTS = 4
 LONG_WORD = 48
 
 _NEVER = np.int64(1 << 62)
+_SLOTS = 1 << 20
 _PLACE = np.int64((1 << 32) - 1)
 #: Marks a character without a piece; it never merges and becomes its UTF-8 bytes.
 _RAW = 1 << 24
@@ -58,8 +59,16 @@ class Pieces:
         self.character[ord(SPACE)] = ord(SPACE) | _RAW  # the mark itself must not read as a space
 
         merges = {ids[n[:at]] << 32 | ids[n[at:]]: (places[own.get_score(i)], i) for n, i in ids.items() for at in range(1, len(n)) if n[:at] in ids and n[at:] in ids}
-        self.pair = np.array(sorted(merges), dtype=np.int64)
-        self.rank, self.merged = np.array([merges[k] for k in self.pair.tolist()], dtype=np.int64).T
+        # A hash table of the pairs: a pair stands in its slot or in one of the few after it.
+        pairs = np.array(list(merges), dtype=np.int64)
+        self.pair, self.rank, self.merged = np.full((3, _SLOTS + 64), -1, dtype=np.int64)
+        self.depth = 1
+        for pair, slot in zip(pairs.tolist(), _slots(pairs).tolist(), strict=True):
+            own_slot = slot
+            while self.pair[slot] >= 0:
+                slot += 1
+            self.pair[slot], self.rank[slot], self.merged[slot] = pair, *merges[pair]
+            self.depth = max(self.depth, slot - own_slot + 1)
 
         raw = [n.replace(SPACE, " ").encode() if n in ids else b"" for n in names]
         for byte, i in enumerate(self.byte_ids):
@@ -70,8 +79,13 @@ class Pieces:
 
     def _pairs(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         key = left << 32 | right
-        at = np.minimum(np.searchsorted(self.pair, key), len(self.pair) - 1)
-        return np.where(self.pair[at] == key, self.rank[at], _NEVER), self.merged[at]
+        at = _slots(key)
+        found = self.pair[at]
+        for _ in range(self.depth - 1):
+            other = np.flatnonzero((found != key) & (found >= 0))
+            at[other] += 1
+            found[other] = self.pair[at[other]]
+        return np.where(found == key, self.rank[at], _NEVER), self.merged[at]
 
     def _cut(self, symbols: np.ndarray, length: np.ndarray, key: np.ndarray, dropout: float) -> tuple[np.ndarray, np.ndarray]:
         """Merge within words; returns the remaining symbols and their number in each word."""
@@ -187,6 +201,10 @@ class Pieces:
         return [data[a + 1 : b].decode(errors="replace") for a, b in zip(ends[:-1], ends[1:], strict=True)]
 
 
+def _slots(pair: np.ndarray) -> np.ndarray:
+    return (pair.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(65 - _SLOTS.bit_length())).astype(np.int64)
+
+
 def _ranges(start: np.ndarray, length: np.ndarray) -> np.ndarray:
     """The numbers start, start + 1, ... of every range, one range after the other."""
     return np.repeat(start - (np.cumsum(length) - length), length) + np.arange(int(length.sum()))
