@@ -18,6 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -60,8 +61,8 @@ def _plain_words(texts: list[str]) -> list[np.ndarray]:
 
 
 def _bare(column: pa.Array) -> Words:
-    """Words without ASCII punctuation, in lower case."""
-    words = words_of(column, lower=True, marks_apart=True)
+    """Words without ASCII punctuation, in lower case of any alphabet."""
+    words = words_of(pc.utf8_lower(column), marks_apart=True)
     letters = np.flatnonzero(~np.isin(words.data[words.start], _MARKS))
     return Words(words.data, words.start[letters], words.end[letters], words.hash[letters], np.searchsorted(letters, words.first))
 

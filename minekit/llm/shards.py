@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import base64
 import os
-import uuid
 from array import array
 from collections.abc import Iterator
 
@@ -23,8 +22,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from minekit.llm.storage import stored
 from minekit.llm.words import mix, slices
-from minekit.runtime import ensure_checkpoint_dir, read_table
+from minekit.runtime import read_table
 
 RANKS = "byte_bpe_50k.tiktoken"
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -84,8 +84,7 @@ def token_shards(docs: DataFrame, ranks: bytes, key: int = 0, sequence: int = SE
     Every document, null and empty ones too, ends with one end token, and its last
     sequence is filled up with more. All shards but the last hold `shard` sequences.
     """
-    spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast(ranks)
+    shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def tokenized(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, first, task = Tokenizer(shared.value), 0, TaskContext.get().partitionId()
@@ -100,9 +99,7 @@ def token_shards(docs: DataFrame, ranks: bytes, key: int = 0, sequence: int = SE
     rows = docs.select(docs[id_column].alias("id"), docs[text].cast("string").alias("text"))
     schema = T.StructType([rows.schema["id"], *T.StructType.fromDDL("task int, number long, n long, tokens binary")])
     # Written once: the numbers given to sequences must not change when a task runs again.
-    path = f"{ensure_checkpoint_dir(spark)}/tokens-{uuid.uuid4().hex}"
-    rows.mapInArrow(tokenized, schema).write.option("compression", "zstd").parquet(path)
-    tokens = spark.read.schema(schema).parquet(path)
+    tokens = stored(rows.mapInArrow(tokenized, schema))
 
     counts = sorted(tokens.groupBy("task").agg(F.sum("n")).collect())  # a number for each task
     total = sum(n for _, n in counts)
