@@ -18,8 +18,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Text of one block of documents; a task needs about twenty times as much memory.
+#: Text of one block of documents, unless the session sets `minekit.block.bytes`; a task
+#: needs about twenty times as much memory. Every block sends one array to every range,
+#: so the larger a corpus is, the larger its blocks should be.
 BLOCK_BYTES = 6 << 20
+LEAST_RANGES = 64
 BLOCKS_PER_PARTITION = 3
 
 _CELL = "part int, block long, keys binary, counts binary"
@@ -34,11 +37,12 @@ def in_blocks(docs: DataFrame, id_column: str, text: str, keep: bool = False) ->
     """
     size = docs.agg(F.sum(F.octet_length(F.col(text)).cast("long"))).first()[0] or 0
     least = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    partitions = max(least, math.ceil(size / BLOCK_BYTES / BLOCKS_PER_PARTITION))
+    blocks = math.ceil(size / int(docs.sparkSession.conf.get("minekit.block.bytes", str(BLOCK_BYTES))))
+    partitions = max(least, math.ceil(blocks / BLOCKS_PER_PARTITION))
     rest = F.struct(*[docs[c].alias(f"c{i}") for i, c in enumerate(docs.columns) if c != text])
     named = docs.select(docs[id_column].cast("long").alias("id"), docs[text].cast("string").alias("text"), *[rest.alias("rest")] * keep)
     block = F.pmod(F.xxhash64("id", "text"), F.lit(BLOCKS_PER_PARTITION * partitions))
-    return named.withColumn("block", block).repartition(partitions, "block"), 1 << (3 * partitions).bit_length()
+    return named.withColumn("block", block).repartition(partitions, "block"), max(LEAST_RANGES, 1 << (blocks // 2).bit_length())
 
 
 def restored(docs: DataFrame, text: str) -> list[Column]:
