@@ -34,7 +34,7 @@ def prepare_graph(graph: DataFrame) -> DataFrame:
         return graph
     spark = graph.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return graph.select("node", "neighbors", "degree").repartition(parts, "node").cache()
+    return cut_lineage(graph.select("node", "neighbors", "degree").repartition(parts, "node"))
 
 
 def _release(prepared: DataFrame, given: DataFrame) -> None:
@@ -140,9 +140,9 @@ def top_ranks(ranks: DataFrame, k: int = 10, by: list[str] | None = None) -> Dat
     """rank_pos, node, rank of the ``k`` highest ranks (ties by node), per ``by`` group if given."""
     from pyspark.sql import Window
 
-    # Ranks equal to 12 decimal places are ties: summation order leaves noise
-    # far below that, and exact ties must fall back to the node id.
-    order_cols = [F.desc(F.round("rank", 12)), F.asc("node")]
+    # Ranks equal to 10 significant digits are ties: summation order leaves noise
+    # below that, however small the ranks, and exact ties must fall back to the node id.
+    order_cols = [F.format_string("%.9e", "rank").cast("double").desc(), F.asc("node")]
     if by:
         w = Window.partitionBy(*by).orderBy(*order_cols)
         ranked = ranks.withColumn("rank_pos", F.row_number().over(w)).filter(F.col("rank_pos") <= k)

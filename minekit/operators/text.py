@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from minekit.functions.text import distinct_sorted_tokens, tokenize
-from minekit.runtime import bounded_broadcast, one_row, task_count
+from minekit.runtime import cut_lineage, one_row, task_count
 
 
 def check_threshold(threshold) -> int:
@@ -160,10 +160,10 @@ def pair_position_counts(lines: DataFrame, min_count: int = 1) -> DataFrame:
     the counted pairs are decoded back to tokens.
     """
     occ = line_tokens(lines).select("line_id", F.explode("tokens").alias("token"))
-    copies = occ.groupBy("line_id", "token").agg(F.count(F.lit(1)).alias("copies")).cache()
-    ids = token_ids(copies.select("token").distinct()).cache()
+    copies = cut_lineage(occ.groupBy("line_id", "token").agg(F.count(F.lit(1)).alias("copies")))
+    ids = cut_lineage(token_ids(copies.select("token").distinct()))
     per_line = (
-        copies.join(bounded_broadcast(ids), "token")
+        copies.join(ids, "token")
         .groupBy("line_id")
         .agg(F.array_sort(F.collect_list(F.struct("id", "copies"))).alias("tc"))
     )
@@ -183,7 +183,7 @@ def frequent_token_sets(sets: DataFrame, frequent: DataFrame) -> DataFrame:
     keeps the line partitioning and regrouping by line needs no shuffle.
     """
     occ = sets.select("line_id", F.explode("tokens").alias("token"))
-    kept = occ.join(bounded_broadcast(frequent.select("token")), "token", "left_semi")
+    kept = occ.join(frequent.select("token"), "token", "left_semi")
     return (
         kept.groupBy("line_id")
         .agg(F.array_sort(F.collect_list("token")).alias("tokens"))
@@ -206,7 +206,7 @@ def token_ids(tokens: DataFrame) -> DataFrame:
 def encoded_sets(sets: DataFrame, ids: DataFrame) -> DataFrame:
     """line_id, ids: each line's tokens that have an id, as a sorted id array (lines with two or more)."""
     occ = sets.select("line_id", F.explode("tokens").alias("token"))
-    joined = occ.join(bounded_broadcast(ids), "token")
+    joined = occ.join(ids, "token")
     return (
         joined.groupBy("line_id")
         .agg(F.array_sort(F.collect_list("id")).alias("ids"))
@@ -221,7 +221,7 @@ def pair_key(a, b):
 
 def decode_pairs(keyed: DataFrame, ids: DataFrame, key: str = "pair") -> DataFrame:
     """Replace ``key`` by token1, token2 through the id table (broadcast when small)."""
-    names = bounded_broadcast(ids)
+    names = ids
     low = F.lit(0xFFFFFFFF)
     split = keyed.select(
         "*", F.shiftright(F.col(key), 32).cast("int").alias("_a"), F.col(key).bitwiseAND(low).cast("int").alias("_b")
@@ -240,7 +240,7 @@ def cooccurrence_unordered(sets: DataFrame, vocab: DataFrame, threshold: int) ->
     Ids follow token order, so id order equals token order within a pair.
     """
     check_threshold(threshold)
-    ids = token_ids(vocab.filter(F.col("line_count") >= threshold).select("token")).cache()
+    ids = cut_lineage(token_ids(vocab.filter(F.col("line_count") >= threshold).select("token")))
     counted = (
         spread_pairs(encoded_sets(sets, ids), "ids")
         .groupBy(pair_key(F.col("a"), F.col("b")).alias("pair"))
@@ -273,9 +273,9 @@ def pmi_unordered(lines: DataFrame, threshold: int = 50) -> DataFrame:
     """token1 < token2 with cooc_count >= threshold, both token counts, lift and pmi."""
     check_threshold(threshold)
     sets = line_token_sets(lines)
-    vocab = token_line_counts(sets).cache()
+    vocab = cut_lineage(token_line_counts(sets))
     pairs = cooccurrence_unordered(sets, vocab, threshold)
-    frequent = bounded_broadcast(vocab.filter(F.col("line_count") >= threshold))
+    frequent = vocab.filter(F.col("line_count") >= threshold)
     n = one_row(line_count(lines).withColumnRenamed("line_count", "_n"))
     joined = (
         pairs.join(
@@ -364,7 +364,7 @@ def corpus_profile(lines: DataFrame) -> DataFrame:
     )
     # One vocabulary pass serves both distinct counts: the id table has a row per token.
     sets = line_token_sets(lines)
-    ids = token_ids(token_line_counts(sets).select("token")).cache()
+    ids = cut_lineage(token_ids(token_line_counts(sets).select("token")))
     vocabulary = ids.agg(F.count(F.lit(1)).alias("distinct_tokens"))
     return (
         basic.crossJoin(one_row(vocabulary))
@@ -384,10 +384,10 @@ def pmi_by_group(lines: DataFrame, group: str, threshold: int) -> DataFrame:
     check_threshold(threshold)
     sets = lines.select("line_id", group, distinct_sorted_tokens(tokenize(F.col("text"))).alias("tokens"))
     occ = sets.select("line_id", group, F.explode("tokens").alias("token"))
-    vocab = occ.groupBy(group, "token").agg(F.count(F.lit(1)).alias("line_count")).cache()
-    frequent = vocab.filter(F.col("line_count") >= threshold).select(group, "token").cache()
-    ids = token_ids(frequent.select("token").distinct()).cache()
-    kept = occ.join(bounded_broadcast(frequent), [group, "token"], "left_semi").join(bounded_broadcast(ids), "token")
+    vocab = cut_lineage(occ.groupBy(group, "token").agg(F.count(F.lit(1)).alias("line_count")))
+    frequent = cut_lineage(vocab.filter(F.col("line_count") >= threshold).select(group, "token"))
+    ids = cut_lineage(token_ids(frequent.select("token").distinct()))
+    kept = occ.join(frequent, [group, "token"], "left_semi").join(ids, "token")
     enc = (
         kept.groupBy("line_id", group)
         .agg(F.array_sort(F.collect_list("id")).alias("ids"))

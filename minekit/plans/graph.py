@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from minekit.operators import graph as g
 from minekit.operators import ppr
-from minekit.runtime import cut_lineage, job_dir, try_read_parquet
+from minekit.runtime import content_tag, cut_lineage, job_dir, read_table, try_read_parquet
 from minekit.sources.adjacency import read_graph, read_malformed
 
 SOURCE = 0
@@ -44,7 +44,7 @@ def graph_size(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
 
 def graph_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-row profile: size, dangling, missing targets, self-loops, maximum degrees, malformed lines."""
-    return g.graph_profile(read_graph(spark, data_dir).cache(), read_malformed(spark, data_dir))
+    return g.graph_profile(cut_lineage(read_graph(spark, data_dir)), read_malformed(spark, data_dir))
 
 
 def out_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,7 +175,8 @@ def ppr_converged_resumable(spark: SparkSession, data_dir: str, source: int = SO
     run. ``stop_after`` stops this run after that many new iterations
     (raising ``JobInterrupted``), as an operator stop would.
     """
-    base = job_dir(spark, "ppr_converged_resumable", data_dir, out_dir) + f"/s={source}/a={alpha}"
+    tag = content_tag(read_table(spark, data_dir, "peer_adjacency"))
+    base = job_dir(spark, "ppr_converged_resumable", data_dir, out_dir) + f"/{tag}/s={source}/a={alpha}"
     graph = ppr.prepare_graph(read_graph(spark, data_dir))
     tolerance = 0.5 / graph.count()
     progress = try_read_parquet(spark, base + "/progress")

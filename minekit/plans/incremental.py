@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from minekit.operators import text as ops
 from minekit.plans import corpus as corpus_plans
-from minekit.runtime import job_dir, one_row, try_read_parquet
+from minekit.runtime import cut_lineage, job_dir, one_row, try_read_parquet
 from minekit.sources.corpus import read_corpus
 
 THRESHOLD = 50
@@ -43,11 +43,11 @@ def merge_new_lines(spark: SparkSession, lines: DataFrame, base: str) -> int | N
     loads = _committed(spark, base)
     merged = _part(spark, base, "lines", loads)
     fresh = lines if merged is None else lines.join(merged.select("line_id"), "line_id", "left_anti")
-    fresh = fresh.cache()
+    fresh = cut_lineage(fresh)
     if not fresh.limit(1).count():
         return None
     load = (max(loads) + 1) if loads else 0
-    sets = ops.line_token_sets(fresh).cache()
+    sets = cut_lineage(ops.line_token_sets(fresh))
     sets.select("line_id").write.mode("overwrite").parquet(f"{base}/lines/load={load}")
     ops.token_line_counts(sets).write.mode("overwrite").parquet(f"{base}/tokens/load={load}")
     (

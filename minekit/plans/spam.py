@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from minekit.operators import evaluation, linear, sgd
 from minekit.operators.ranking import global_positions
-from minekit.runtime import job_dir, read_table, try_read_parquet
+from minekit.runtime import content_tag, cut_lineage, job_dir, read_table, try_read_parquet
 from minekit.sources.instances import parse_instances, quarantined_instances
 from minekit.sources.model_text import (
     model_from_lines,
@@ -105,7 +105,8 @@ def spam_train_per_collection(spark: SparkSession, data_dir: str, delta: float =
     inst = _trainable(training_lines(spark, data_dir), None).select("collection", "line_id", "y", "features")
     weights = sgd.train_sequences(inst, "collection", ["line_id"], "line_id", delta)
     weights.write.mode("overwrite").partitionBy("collection").parquet(base + "/models")
-    return spark.read.parquet(base + "/models").select("collection", "feature", "weight")
+    # With its schema given, a collection named 01 stays a string.
+    return spark.read.schema(weights.schema).parquet(base + "/models").select("collection", "feature", "weight")
 
 
 def spam_train_sharded(spark: SparkSession, data_dir: str, shards: int = SHARDS,
@@ -170,7 +171,8 @@ def spam_train_restartable(spark: SparkSession, data_dir: str, collection: str =
     line is applied exactly once. ``stop_after`` stops this run after that
     many commits (raising ``JobInterrupted``).
     """
-    base = job_dir(spark, "spam_train_restartable", data_dir, out_dir) + f"/{collection}"
+    tag = content_tag(read_table(spark, data_dir, "spam_train"), delta, budget)
+    base = job_dir(spark, "spam_train_restartable", data_dir, out_dir) + f"/{collection}/{tag}"
     plan = try_read_parquet(spark, base + "/plan")
     if plan is None:
         inst = _trainable(training_lines(spark, data_dir), collection).select(
@@ -234,12 +236,12 @@ def write_predictions(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def spam_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row: positives, negatives, one_minus_roca_pct of the saved model on the test set."""
-    return evaluation.roc_report(_classify_saved(spark, data_dir).cache())
+    return evaluation.roc_report(cut_lineage(_classify_saved(spark, data_dir)))
 
 
 def spam_evaluate_approx(spark: SparkSession, data_dir: str, bins: int = 10_000) -> DataFrame:
     """One row: one_minus_roca_pct_estimate from a ROC curve with at most ``bins`` points."""
-    value = evaluation.one_minus_roca(_classify_saved(spark, data_dir).cache(), bins)
+    value = evaluation.one_minus_roca(cut_lineage(_classify_saved(spark, data_dir)), bins)
     return spark.createDataFrame([(value,)], "one_minus_roca_pct_estimate double")
 
 
@@ -290,7 +292,7 @@ def spam_evaluate_per_collection(spark: SparkSession, data_dir: str, delta: floa
         "collection", "line_id", "label", F.coalesce(F.col("_s"), F.lit(0.0)).alias("score")
     ).withColumn("prediction", F.when(F.col("score") > 0, "spam").otherwise("ham"))
     preds.write.mode("overwrite").partitionBy("collection").parquet(base + "/predictions")
-    preds = spark.read.parquet(base + "/predictions").cache()
+    preds = cut_lineage(spark.read.schema(preds.schema).parquet(base + "/predictions"))
     rows = []
     for name in names:
         scored = preds.filter(F.col("collection") == name)

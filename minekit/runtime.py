@@ -1,8 +1,9 @@
 """Session-level helpers shared by every job.
 
 Jobs take the session from the caller. This module decides where a job keeps
-the tables it writes, where lineage is cut, and whether a side of a join is
-small enough to broadcast.
+the tables it writes and where lineage is cut. Tables that a job reads twice are
+checkpointed, not cached: Spark would reuse a cached plan for later reads of the
+same path, even after its files have changed.
 """
 
 from __future__ import annotations
@@ -14,9 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-# Largest number of rows a size-checked side may have to be broadcast.
-BROADCAST_ROW_LIMIT = 2_000_000
-
 OUTPUT_DIR_CONF = "minekit.output.dir"
 TASKS_CONF = "minekit.tasks"
 
@@ -53,6 +51,12 @@ def input_tag(data_dir: str) -> str:
     return hashlib.sha1(norm.rstrip("/").encode("utf-8")).hexdigest()[:12]
 
 
+def content_tag(df: DataFrame, *parameters: object) -> str:
+    """Short tag of a table's rows, in any order, and of parameters; saved progress is valid only for its own tag."""
+    found = df.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))).first()
+    return hashlib.sha1(repr((*found, *parameters)).encode("utf-8")).hexdigest()[:12]
+
+
 def job_dir(spark: SparkSession, job: str, data_dir: str, out_dir: str | None = None) -> str:
     """Folder holding one job's tables for one input folder."""
     base = (out_dir or output_root(spark)).rstrip("/")
@@ -90,17 +94,6 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` only when a count proves it small; otherwise leave it to a shuffle join.
-
-    The side is cached first, so the count and the join read it once.
-    """
-    cached = df.cache()
-    if cached.count() <= max_rows:
-        return F.broadcast(cached)
-    return cached
-
-
 def one_row(df: DataFrame) -> DataFrame:
     """Mark a one-row DataFrame for broadcast; its size is fixed by construction."""
     return F.broadcast(df)

@@ -11,16 +11,16 @@ FILES_PER_BATCH = 1
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """Stream every parquet file named ``<table>*.parquet`` in ``data_dir``, oldest first.
+    """Stream every parquet file or folder named ``<table>*.parquet`` in ``data_dir``, oldest file first.
 
     The schema is taken from the files present now, as a file stream needs one up front.
     """
-    schema = spark.read.option("pathGlobFilter", f"{table}*.parquet").parquet(data_dir).schema
+    path = f"{data_dir.rstrip('/')}/{table}*.parquet"
+    schema = spark.read.parquet(path).schema
     return (
         spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{table}*.parquet")
         .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(data_dir)
+        .parquet(path)
     )
 
 

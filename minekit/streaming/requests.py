@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from minekit.operators import lookups
 from minekit.plans import requests as request_plans
-from minekit.runtime import job_dir
+from minekit.runtime import cut_lineage, job_dir
 from minekit.sources.corpus import read_corpus
 from minekit.sources.requests import classify_requests, pair_requests, partner_requests
 from minekit.streaming.common import run_until_caught_up, stream_table
@@ -29,10 +29,10 @@ def word_pair_lookup_stream(spark: SparkSession, data_dir: str, out_dir: str | N
                             max_batches: int | None = None) -> DataFrame:
     """request_id, asked_at, token1, token2, cooc_count, lift, pmi for every two-word request received."""
     base = job_dir(spark, "word_pair_lookup_stream", data_dir, out_dir)
-    lines = read_corpus(spark, data_dir).cache()
+    lines = cut_lineage(read_corpus(spark, data_dir))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.cache()
+        batch = cut_lineage(batch)
         answers = lookups.pair_lookup(lines, pair_requests(batch))
         out = answers.join(batch.select("request_id", "asked_at"), "request_id")
         out.select("request_id", "asked_at", "token1", "token2", "cooc_count", "lift", "pmi").write.mode(
@@ -50,10 +50,10 @@ def word_top_partners_stream(spark: SparkSession, data_dir: str, out_dir: str |
                              max_batches: int | None = None) -> DataFrame:
     """request_id, token, token_count, rank, partner, cooc_count, share for every partner request received."""
     base = job_dir(spark, "word_top_partners_stream", data_dir, out_dir)
-    lines = read_corpus(spark, data_dir).cache()
+    lines = cut_lineage(read_corpus(spark, data_dir))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.cache()
+        batch = cut_lineage(batch)
         answers = lookups.top_partners(lines, partner_requests(batch))
         answers.select("request_id", "token", "token_count", "rank", "partner", "cooc_count", "share").write.mode(
             "overwrite"

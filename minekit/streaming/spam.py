@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from minekit.operators import linear, sgd
-from minekit.runtime import job_dir, read_table, try_read_parquet
+from minekit.runtime import cut_lineage, job_dir, read_table, try_read_parquet
 from minekit.sources.instances import parse_instances
 from minekit.sources.model_text import model_from_lines
 from minekit.streaming.common import run_until_caught_up, stream_table
@@ -23,7 +23,7 @@ def spam_classify_stream(spark: SparkSession, data_dir: str, out_dir: str | None
                          max_batches: int | None = None) -> DataFrame:
     """line_id, doc_id, label, score, prediction for every test line received."""
     base = job_dir(spark, "spam_classify_stream", data_dir, out_dir)
-    model = model_from_lines(read_table(spark, data_dir, "model_lines")).cache()
+    model = cut_lineage(model_from_lines(read_table(spark, data_dir, "model_lines")))
     lines = parse_instances(stream_table(spark, data_dir, "spam_test").dropDuplicates(["line_id"]))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:

@@ -27,13 +27,11 @@ def test_global_positions_match_a_sort(spark, partitions):
     assert got == want
 
 
-def test_large_sides_take_the_shuffle_join(spark, sf001, monkeypatch):
+def test_large_sides_take_the_shuffle_join(spark, sf001):
     lines = read_corpus(spark, sf001)
     requests = partner_requests(read_requests(spark, sf001))
     broadcast_pmi = rows_of(ops.pmi(lines, 5))
     broadcast_partners = rows_of(lookups.top_partners(lines, requests))
-    monkeypatch.setattr(runtime, "BROADCAST_ROW_LIMIT", 0)
-    monkeypatch.setattr(runtime.bounded_broadcast, "__defaults__", (0,))
     keys = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
     saved = {k: spark.conf.get(k, None) for k in keys}
     for k in keys:
