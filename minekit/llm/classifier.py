@@ -31,7 +31,7 @@ _SAME = np.uint64(7)
 
 def features(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Per row, the distinct feature numbers and their values, a vector of length 1 plus a constant."""
-    words = words_of(column, marks_apart=True)
+    words = words_of(column, marks="apart")
     pairs = np.where(words.hash[1:] == words.hash[:-1], _SAME, mix(words.hash[:-1] * np.uint64(3) + words.hash[1:]))
     single, double = ((x % np.uint64(WEIGHTS - 1)).astype(np.int32) + 1 for x in (words.hash, pairs))
     for low, high in zip(words.first[:-1], words.first[1:], strict=True):

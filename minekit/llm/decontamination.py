@@ -50,8 +50,15 @@ class Benchmark:
         """Term number of every word, -1 for words outside the benchmark."""
         if not len(self.terms):
             return np.full(len(words.hash), -1)
-        at = np.minimum(np.searchsorted(self.terms, words.hash), len(self.terms) - 1)
-        return np.where(self.terms[at] == words.hash, at, -1)
+        # Most words are not in the benchmark; a small table of the hashes' first bits tells for nearly all.
+        first = np.zeros(1 << 16, dtype=bool)
+        first[self.terms >> np.uint64(48)] = True
+        some = np.flatnonzero(first[words.hash >> np.uint64(48)])
+        found = words.hash[some]
+        at = np.minimum(np.searchsorted(self.terms, found), len(self.terms) - 1)
+        numbers = np.full(len(words.hash), -1)
+        numbers[some] = np.where(self.terms[at] == found, at, -1)
+        return numbers
 
 
 def _plain_words(texts: list[str]) -> list[np.ndarray]:
@@ -62,12 +69,7 @@ def _plain_words(texts: list[str]) -> list[np.ndarray]:
 
 def _bare(column: pa.Array) -> Words:
     """Words without ASCII punctuation, in lower case of any alphabet."""
-    words = words_of(pc.utf8_lower(column), marks_apart=True)
-    letters = np.flatnonzero(~np.isin(words.data[words.start], _MARKS))
-    return Words(words.data, words.start[letters], words.end[letters], words.hash[letters], np.searchsorted(letters, words.first))
-
-
-_MARKS = np.array([c for c in range(0x21, 0x7F) if not chr(c).isalnum()], dtype=np.uint8)
+    return words_of(pc.utf8_lower(column), marks="dropped")
 
 
 def read_benchmark(benchmark: DataFrame, id_column: str = "item_id", text: str = "text") -> Benchmark:
@@ -196,8 +198,8 @@ def leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text
     missed = vectors - vectors @ basis @ basis.T
     poor = missed[np.linalg.norm(missed, axis=1) > 0.3]  # items that the directions hardly show get their own
     basis = np.concatenate([basis, np.linalg.qr(poor.T)[0]], axis=1).astype(np.float32)
-    latent = (vectors @ basis).T
-    shared = docs.sparkSession.sparkContext.broadcast((known, weights, basis, latent))
+    latent = basis @ (vectors @ basis).T  # what a word adds to a passage's product with each item
+    shared = docs.sparkSession.sparkContext.broadcast((known, weights, latent))
 
     def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
@@ -210,7 +212,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text
     return rows.mapInArrow(searched, schema).withColumnRenamed("id", id_column)
 
 
-def _search(column: pa.Array, known: Benchmark, weights: np.ndarray, basis: np.ndarray, latent: np.ndarray) -> list[tuple[int, int, float, float, float]]:
+def _search(column: pa.Array, known: Benchmark, weights: np.ndarray, latent: np.ndarray) -> list[tuple[int, int, float, float, float]]:
     words = _bare(column)
     numbers = known.numbers(words)
     halves = _halves(words, numbers)
@@ -233,11 +235,11 @@ def _search(column: pa.Array, known: Benchmark, weights: np.ndarray, basis: np.n
     needed[near] = needed[near + 1] = True
     use = needed[half]
     row = np.cumsum(needed) - 1
-    sums = np.zeros((int(needed.sum()), basis.shape[1]), dtype=np.float32)
+    sums = np.zeros((int(needed.sum()), latent.shape[1]), dtype=np.float32)
     first = np.flatnonzero(np.append(True, half[use][1:] != half[use][:-1]))
-    sums[row[half[use][first]]] = np.add.reduceat(basis[term[use]] * weight[use][:, None], first)
+    sums[row[half[use][first]]] = np.add.reduceat(latent[term[use]] * weight[use][:, None], first)
     passage = sums[row[near]] + np.where(joined[near], 1, 0)[:, None] * sums[np.minimum(row[near] + 1, len(sums) - 1)]
-    cosine = passage @ latent / np.sqrt(square[near])[:, None]
+    cosine = passage / np.sqrt(square[near])[:, None]
 
     best: dict[tuple[int, int], tuple[float, float, float]] = {}
     first_half = np.searchsorted(halves.doc, np.arange(len(words.first)))

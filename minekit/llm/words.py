@@ -22,6 +22,7 @@ _KIND = np.ones(256, dtype=np.uint8)
 _KIND[[0x20, *range(0x09, 0x0E)]] = 0
 _KIND_APART = _KIND.copy()
 _KIND_APART[[c for c in range(0x21, 0x7F) if not chr(c).isalnum()]] = 2
+_KIND_BARE = np.where(_KIND_APART == 2, 0, _KIND_APART)
 #: Spreads the byte values over 64 bits before they are weighted by position.
 _SPREAD = np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -67,17 +68,17 @@ def text_bytes(column: pa.Array) -> tuple[bytes, np.ndarray]:
     return raw, offsets - offsets[0]
 
 
-def words_of(column: pa.Array, lower: bool = False, marks_apart: bool = False) -> Words:
+def words_of(column: pa.Array, lower: bool = False, marks: str = "kept") -> Words:
     """Split every row at white space (space, tab to carriage return) and hash its words.
 
-    `lower` folds the letters A to Z first. `marks_apart` makes each run of ASCII
-    punctuation a word of its own.
+    `lower` folds the letters A to Z first. ASCII punctuation is `kept` in words, makes
+    words of its own (`apart`), or separates words like white space (`dropped`).
     """
     raw, offsets = text_bytes(column)
     if lower:
         raw = raw.translate(_LOWER)
     data = np.frombuffer(raw, dtype=np.uint8)
-    kind = (_KIND_APART if marks_apart else _KIND)[data]
+    kind = {"kept": _KIND, "apart": _KIND_APART, "dropped": _KIND_BARE}[marks][data]
     inside = kind > 0
     begins = inside.copy()
     begins[1:] &= kind[1:] != kind[:-1]
