@@ -7,7 +7,6 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from minekit import runtime
 from minekit.operators import lookups
 from minekit.operators import text as ops
 from minekit.operators.ranking import global_positions
