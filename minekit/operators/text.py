@@ -17,12 +17,15 @@ it down:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from minekit.functions.text import distinct_sorted_tokens, tokenize
 from minekit.runtime import cut_lineage, one_row, task_count
 
+# Counted once per line beside its tokens, so that N comes with n(x); no token is empty.
+LINE_KEY = ""
+
 
 def check_threshold(threshold) -> int:
     if isinstance(threshold, bool) or not isinstance(threshold, int) or threshold < 1:
@@ -71,10 +74,26 @@ def token_line_counts(sets: DataFrame) -> DataFrame:
     )
 
 
+def line_keys(sets: DataFrame) -> DataFrame:
+    """line_id, token: each line's distinct tokens, plus ``LINE_KEY`` once for the line itself."""
+    return sets.select("line_id", F.explode(F.array_union(F.array(F.lit(LINE_KEY)), F.col("tokens"))).alias("token"))
+
+
+def lines_in(counts: DataFrame) -> DataFrame:
+    """N as one row ``_n``, from the line count of ``LINE_KEY``; 0 without lines."""
+    own = counts.filter(F.col("token") == LINE_KEY)
+    return one_row(own.agg(F.coalesce(F.max("line_count"), F.lit(0)).alias("_n")))
+
+
+def vocabulary(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """token, line_count = n(x) of every token, and N as one row ``_n``, from one pass over the lines."""
+    counts = cut_lineage(line_keys(sets).groupBy("token").agg(F.count(F.lit(1)).alias("line_count")))
+    return counts.filter(F.col("token") != LINE_KEY), lines_in(counts)
+
+
 def token_line_probabilities(lines: DataFrame) -> DataFrame:
     """token, line_count = n(x), probability = n(x) / N."""
-    counts = token_line_counts(line_token_sets(lines))
-    n = one_row(line_count(lines).withColumnRenamed("line_count", "_n"))
+    counts, n = vocabulary(line_token_sets(lines))
     return counts.crossJoin(n).select(
         "token", "line_count", (F.col("line_count") / F.col("_n")).alias("probability")
     )
@@ -258,13 +277,34 @@ def cooccurrence_counts(lines: DataFrame, threshold: int = 50) -> DataFrame:
 
 
 def lift_expr(cooc: str, n_lines: str, nx: str, ny: str):
-    """n(x, y) * N / (n(x) * n(y)) in doubles; numerator and denominator are exact
-    integers below 2^53, so equal fractions give equal values."""
+    """n(x, y) * N / (n(x) * n(y)) in doubles; ``lift_order`` compares exactly."""
     num = F.col(cooc).cast("double") * F.col(n_lines).cast("double")
     den = F.col(nx).cast("double") * F.col(ny).cast("double")
     return num / den
 
 
+# Long division for lift: digits per step, and steps that tell any two fractions apart
+# whose denominators are below 10^26, which means up to 10^13 lines.
+_STEP_DIGITS = 12
+_STEPS = 5
+
+
+def lift_order(cooc: Column, nx: Column, ny: Column) -> Column:
+    """An array that sorts like the exact fraction n(x, y) / (n(x) * n(y)), and so like lift.
+
+    N is the same for all pairs of a corpus. The array holds the fraction's decimal
+    digits in groups; equal fractions have equal digits.
+    """
+    scale = F.lit(10**_STEP_DIGITS).cast("decimal(13,0)")
+    den = (nx.cast("decimal(13,0)") * ny.cast("decimal(13,0)")).cast("decimal(26,0)")
+    rest, digits = cooc.cast("decimal(26,0)"), []
+    for _ in range(_STEPS):
+        scaled = rest * scale
+        digits.append(F.call_function("div", scaled, den))
+        rest = (scaled % den).cast("decimal(26,0)")
+    return F.array(*digits)
+
+
 def pmi_expr(lift):
     return F.when(lift > 0, F.log10(lift))
 
@@ -273,10 +313,9 @@ def pmi_unordered(lines: DataFrame, threshold: int = 50) -> DataFrame:
     """token1 < token2 with cooc_count >= threshold, both token counts, lift and pmi."""
     check_threshold(threshold)
     sets = line_token_sets(lines)
-    vocab = cut_lineage(token_line_counts(sets))
+    vocab, n = vocabulary(sets)
     pairs = cooccurrence_unordered(sets, vocab, threshold)
     frequent = vocab.filter(F.col("line_count") >= threshold)
-    n = one_row(line_count(lines).withColumnRenamed("line_count", "_n"))
     joined = (
         pairs.join(
             frequent.select(F.col("token").alias("token1"), F.col("line_count").alias("token1_count")),
@@ -315,12 +354,10 @@ def pmi_ranked(lines: DataFrame, threshold: int = 50, k: int = 100) -> DataFrame
     """rank, token1 < token2, counts and pmi of the ``k`` unordered pairs of highest lift."""
     from pyspark.sql import Window
 
-    top = (
-        pmi_unordered(lines, threshold)
-        .orderBy(F.desc("lift"), F.asc("token1"), F.asc("token2"))
-        .limit(k)
-    )
-    order = Window.orderBy(F.desc("lift"), F.asc("token1"), F.asc("token2"))
+    by_lift = lift_order(F.col("cooc_count"), F.col("token1_count"), F.col("token2_count"))
+    keys = [F.desc("_lift"), F.asc("token1"), F.asc("token2")]
+    top = pmi_unordered(lines, threshold).withColumn("_lift", by_lift).orderBy(*keys).limit(k)
+    order = Window.orderBy(*keys)
     return top.select(
         F.row_number().over(order).cast("int").alias("rank"),
         "token1",

@@ -30,7 +30,7 @@ def tokenize_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def corpus_line_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row: line_count = N."""
-    return ops.line_count(read_corpus(spark, data_dir))
+    return ops.line_count(read_corpus(spark, data_dir, columns=("line_id",)))
 
 
 def corpus_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,12 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from minekit.operators import text as ops
-from minekit.operators.text import spread_pairs
+from minekit.operators.text import LINE_KEY, spread_pairs
 from minekit.plans import corpus as corpus_plans
 from minekit.runtime import job_dir, one_row
 from minekit.streaming.common import run_until_caught_up, stream_table
 
-LINE_KEY = ""
 THRESHOLD = 50
 
 
@@ -79,7 +78,12 @@ def _pmi_table(spark: SparkSession, counts_path: str, threshold: int) -> DataFra
 
 def corpus_pmi_stream(spark: SparkSession, data_dir: str, threshold: int = THRESHOLD, out_dir: str | None = None,
                       max_batches: int | None = None) -> DataFrame:
-    """The PMI table (threshold ``threshold``) over all lines received so far, refreshed after every batch."""
+    """The PMI table (threshold ``threshold``) over all lines received so far.
+
+    Each batch stores only the counts it changed. Every new line changes ``N`` and so
+    all PMI values, which is why they are computed from the stored counts once the
+    stream has caught up, for any threshold.
+    """
     ops.check_threshold(threshold)
     base = job_dir(spark, "corpus_pmi_stream", data_dir, out_dir)
     sets = ops.line_token_sets(_distinct_lines(spark, data_dir))
@@ -88,14 +92,10 @@ def corpus_pmi_stream(spark: SparkSession, data_dir: str, threshold: int = THRES
     )
     doubles = spread_pairs(sets, "tokens").select(F.col("a").alias("k1"), F.col("b").alias("k2"))
     counts = singles.unionByName(doubles).groupBy("k1", "k2").count()
-    counts_path = base + "/counts"
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{counts_path}/batch={batch_id}")
-        _pmi_table(spark, counts_path, threshold).write.mode("overwrite").parquet(base + "/pmi")
-
-    run_until_caught_up(counts, on_batch, base + "/checkpoint", max_batches=max_batches)
-    return spark.read.parquet(base + "/pmi")
+    run_until_caught_up(counts, _write_updates(base + "/counts"), base + "/checkpoint", max_batches=max_batches)
+    table = f"{base}/pmi/t={threshold}"
+    _pmi_table(spark, base + "/counts", threshold).write.mode("overwrite").parquet(table)
+    return spark.read.parquet(table)
 
 
 # DuckDB: the final tables equal the batch jobs' results over the whole table.

@@ -61,6 +61,8 @@ def test_corpus_pmi_stream_restarts(spark, sf001, scratch):
     corpus_stream.corpus_pmi_stream(spark, src, threshold=5, out_dir=out, max_batches=2)
     final = corpus_stream.corpus_pmi_stream(spark, src, threshold=5, out_dir=out)
     same(final, corpus.corpus_pmi(spark, sf001, threshold=5))
+    higher = corpus_stream.corpus_pmi_stream(spark, src, threshold=9, out_dir=out)
+    same(higher, corpus.corpus_pmi(spark, sf001, threshold=9))
 
 
 def test_incremental_pmi_over_loads(spark, sf001, scratch):

@@ -1,14 +1,17 @@
 """Corpus statistics: tokenizer cases, a hand-worked corpus, and DuckDB oracles on dirty data."""
 
 import math
+import os
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
 
 from minekit.functions.text import tokenize
 from minekit.operators import text as ops
-from minekit.plans import corpus
+from minekit.plans import approx, corpus
 from minekit.sources.corpus import corpus_lines
+from minekit.sources.text_files import text_corpus, text_lines
 from oracle import assert_same
 from tables import corpus_rows, data_dir
 
@@ -146,10 +149,6 @@ def test_position_pairs_oracle(spark, sf001):
 
 
 def test_text_files_feed_the_same_jobs(spark, scratch):
-    import os
-
-    from minekit.sources.text_files import text_corpus
-
     folder = os.path.join(scratch, "text-corpus")
     os.makedirs(folder, exist_ok=True)
     with open(os.path.join(folder, "plays.txt"), "w", encoding="utf-8") as fh:
@@ -158,3 +157,57 @@ def test_text_files_feed_the_same_jobs(spark, scratch):
     assert ops.line_count(lines).first()["line_count"] == 6
     rows = ops.pmi(lines, 2).collect()
     assert sorted((r["token1"], r["token2"]) for r in rows) == [("cat", "the"), ("the", "cat")]
+
+
+def test_text_lines_follow_the_files(spark, scratch):
+    # Files of very different sizes, cut into many splits that Spark packs largest first.
+    folder = os.path.join(scratch, "uneven-text")
+    os.makedirs(folder, exist_ok=True)
+    want = []
+    for name, count in (("a", 3), ("b", 900), ("c", 1), ("d", 400)):
+        rows = [f"{name} {i}" for i in range(count)]
+        want += rows
+        with open(os.path.join(folder, f"{name}.txt"), "w", encoding="utf-8") as fh:
+            fh.write("\n".join(rows) + "\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        rows = text_lines(spark, folder).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert len({r["line_id"] for r in rows}) == len(want)
+    assert [r["line"] for r in sorted(rows, key=lambda r: r["line_id"])] == want
+
+
+def test_lift_order_is_exact(spark):
+    # Counts beyond the precision of doubles: neighbours, equal fractions in other terms, and small ones.
+    big = 10**12
+    rows = [(big - i, big + j, big - k) for i in range(3) for j in range(3) for k in range(3)]
+    rows += [(1, 2, 3), (2, 4, 3), (1, 1, 1), (5, 5, 7), (1, 3, 3), (3, 9, 3), (1, big, big), (1, big, big - 1)]
+    df = spark.createDataFrame(rows, "c bigint, x bigint, y bigint")
+    found = df.withColumn("key", ops.lift_order(F.col("c"), F.col("x"), F.col("y"))).collect()
+    value = {(r["c"], r["x"], r["y"]): Fraction(r["c"], r["x"] * r["y"]) for r in found}
+    for a in found:
+        for b in found:
+            fa, fb = value[a["c"], a["x"], a["y"]], value[b["c"], b["x"], b["y"]]
+            assert (a["key"] < b["key"], a["key"] == b["key"]) == (fa < fb, fa == fb)
+
+
+def test_line_count_reads_only_ids(spark, small):
+    plan = corpus.corpus_line_count(spark, small)._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<line_id:bigint>" in plan
+
+
+def test_approximate_jobs_keep_their_bounds(spark, sf001):
+    tokens = corpus.corpus_distinct_tokens(spark, sf001).first()[0]
+    assert math.isclose(approx.approx_distinct_tokens(spark, sf001).first()[0], tokens, rel_tol=0.02)
+    pairs = corpus.corpus_distinct_pairs(spark, sf001).first()[0]
+    assert math.isclose(approx.approx_distinct_pairs(spark, sf001).first()[0], pairs, rel_tol=0.02)
+    top = {r["token"]: r["line_count"] for r in corpus.corpus_top_tokens(spark, sf001).collect()}
+    assert {r["token"]: r["line_count_estimate"] for r in approx.approx_top_tokens(spark, sf001).collect()} == top
+    exact = {(r["token1"], r["token2"]): r for r in corpus.corpus_pmi(spark, sf001, threshold=5).collect()}
+    counts = {(r[0], r[1]): r[2] for r in approx.approx_cooccurrence_counts(spark, sf001, threshold=5).collect()}
+    assert counts == {k: r["cooc_count"] for k, r in exact.items()}
+    lifts = {(r["token1"], r["token2"]): r["pmi_estimate"] for r in approx.approx_pmi(spark, sf001, threshold=5).collect()}
+    assert lifts.keys() == exact.keys()
+    assert all(math.isclose(lifts[k], r["pmi"], abs_tol=1e-12) for k, r in exact.items())
