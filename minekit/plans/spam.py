@@ -55,7 +55,7 @@ def train_model(lines: DataFrame, delta: float = sgd.DELTA, start: DataFrame | N
     """feature, weight after one pass over ``lines`` in line_id order (one sequence)."""
     inst = lines.select(F.lit("all").alias("seq"), "line_id", "y", "features")
     begin = None if start is None else start.select(F.lit("all").alias("seq"), "feature", "weight")
-    weights = sgd.train_sequences(inst, "seq", ["line_id"], "line_id", delta, begin, budget)
+    weights = sgd.train_sequences(inst, "seq", ["line_id"], delta, begin, budget)
     return weights.select("feature", "weight")
 
 
@@ -79,12 +79,17 @@ def read_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
 
 def spam_train_model(spark: SparkSession, data_dir: str, collection: str = COLLECTION,
                      delta: float = sgd.DELTA, out_dir: str | None = None) -> DataFrame:
-    """feature, weight trained on one collection; the text model folder is replaced."""
+    """feature, weight trained on one collection; the text model folder is replaced.
+
+    Lines without doc_id and label are written to ``skipped``, their number to ``skipped_count``.
+    """
     raw = read_table(spark, data_dir, "spam_train")
     base = job_dir(spark, "spam_train_model", data_dir, out_dir)
     quarantined_instances(raw.filter(F.col("collection") == collection)).write.mode("overwrite").parquet(
         base + "/skipped"
     )
+    skipped = spark.read.parquet(base + "/skipped").agg(F.count(F.lit(1)).alias("skipped_lines"))
+    skipped.write.mode("overwrite").parquet(base + "/skipped_count")
     model = train_model(_trainable(parse_instances(raw), collection), delta)
     model.write.mode("overwrite").parquet(base + "/weights")
     weights = spark.read.parquet(base + "/weights")
@@ -103,7 +108,7 @@ def spam_train_per_collection(spark: SparkSession, data_dir: str, delta: float =
     """collection, feature, weight: each collection trained alone over its lines in order, in one job per chunk."""
     base = job_dir(spark, "spam_train_per_collection", data_dir, out_dir)
     inst = _trainable(training_lines(spark, data_dir), None).select("collection", "line_id", "y", "features")
-    weights = sgd.train_sequences(inst, "collection", ["line_id"], "line_id", delta)
+    weights = sgd.train_sequences(inst, "collection", ["line_id"], delta)
     weights.write.mode("overwrite").partitionBy("collection").parquet(base + "/models")
     # With its schema given, a collection named 01 stays a string.
     return spark.read.schema(weights.schema).parquet(base + "/models").select("collection", "feature", "weight")
@@ -115,16 +120,13 @@ def spam_train_sharded(spark: SparkSession, data_dir: str, shards: int = SHARDS,
     inst = _trainable(training_lines(spark, data_dir), collection).select(
         F.pmod(F.col("line_id"), F.lit(shards)).alias("shard"), "line_id", "y", "features"
     )
-    weights = sgd.train_sequences(inst, "shard", ["line_id"], "line_id", delta)
+    weights = sgd.train_sequences(inst, "shard", ["line_id"], delta)
     return sgd.average_shards(weights, "shard", inst.select("shard"))
 
 
 def shuffle_order(lines: DataFrame, seed: int = SEED) -> DataFrame:
-    """Adds ``digest`` = lower-case hex MD5 of ``seed:doc_id`` and its leading 60 bits as ``digest_num``."""
-    digest = F.md5(F.concat(F.lit(f"{seed}:"), F.col("doc_id")))
-    return lines.withColumn("digest", digest).withColumn(
-        "digest_num", F.conv(F.substring(F.col("digest"), 1, 15), 16, 10).cast("bigint")
-    )
+    """Adds ``digest`` = lower-case hex MD5 of ``seed:doc_id``."""
+    return lines.withColumn("digest", F.md5(F.concat(F.lit(f"{seed}:"), F.col("doc_id"))))
 
 
 def seeded_shuffle(spark: SparkSession, data_dir: str, seed: int = SEED, collection: str = COLLECTION) -> DataFrame:
@@ -139,9 +141,9 @@ def spam_train_shuffled(spark: SparkSession, data_dir: str, seed: int = SEED, co
     """feature, weight trained in the seeded pseudo-random order; the text model folder is replaced."""
     base = job_dir(spark, "spam_train_shuffled", data_dir, out_dir) + f"/seed={seed}"
     inst = shuffle_order(_trainable(training_lines(spark, data_dir), collection), seed).select(
-        F.lit("all").alias("seq"), "digest", "digest_num", "line_id", "y", "features"
+        F.lit("all").alias("seq"), "digest", "line_id", "y", "features"
     )
-    weights = sgd.train_sequences(inst, "seq", ["digest", "line_id"], "digest_num", delta)
+    weights = sgd.train_sequences(inst, "seq", ["digest", "line_id"], delta)
     weights.select("feature", "weight").write.mode("overwrite").parquet(base + "/weights")
     out = spark.read.parquet(base + "/weights")
     write_model_text(out, base + "/model")
@@ -178,7 +180,7 @@ def spam_train_restartable(spark: SparkSession, data_dir: str, collection: str =
         inst = _trainable(training_lines(spark, data_dir), collection).select(
             F.lit("all").alias("seq"), "line_id", "y", "features"
         )
-        sgd.chunk_plan(inst, "seq", "line_id", budget).write.mode("overwrite").parquet(base + "/plan")
+        sgd.chunk_plan(inst, "seq", ["line_id"], budget).write.mode("overwrite").parquet(base + "/plan")
         plan = spark.read.parquet(base + "/plan")
     commits = try_read_parquet(spark, base + "/commits")
     first, start = 0, None
@@ -202,7 +204,7 @@ def spam_train_restartable(spark: SparkSession, data_dir: str, collection: str =
         return spark.read.parquet(path)
 
     if first < n_chunks:
-        weights = sgd.train_sequences(plan.drop("chunk").limit(0), "seq", ["line_id"], "line_id", delta,
+        weights = sgd.train_sequences(plan.drop("chunk").limit(0), "seq", ["line_id"], delta,
                                       start, budget, store=commit, first_chunk=first, planned=plan)
     else:
         weights = start
@@ -284,9 +286,11 @@ def spam_evaluate_per_collection(spark: SparkSession, data_dir: str, delta: floa
     models = spam_train_per_collection(spark, data_dir, delta, out_dir)
     tests = test_lines(spark, data_dir)
     occ = tests.select("line_id", "label", F.explode_outer("features").alias("feature"))
-    # One name per trained collection, a handful by construction.
-    names = sorted(r["collection"] for r in models.select("collection").distinct().collect())
-    per = tests.select(F.explode(F.array(*[F.lit(n) for n in names])).alias("collection"), "line_id", "label")
+    # One name per training collection, a handful by construction; one without a trained feature scores 0.
+    trained = read_table(spark, data_dir, "spam_train").filter(F.col("collection").isNotNull())
+    names = sorted(r["collection"] for r in trained.select("collection").distinct().collect())
+    every = F.array(*[F.lit(n) for n in names]).cast("array<string>")
+    per = tests.select(F.explode(every).alias("collection"), "line_id", "label")
     sums = occ.join(models, "feature").groupBy("collection", "line_id").agg(F.sum("weight").alias("_s"))
     preds = per.join(sums, ["collection", "line_id"], "left").select(
         "collection", "line_id", "label", F.coalesce(F.col("_s"), F.lit(0.0)).alias("score")
@@ -300,6 +304,9 @@ def spam_evaluate_per_collection(spark: SparkSession, data_dir: str, delta: floa
     quality = spark.createDataFrame(rows, "collection string, one_minus_roca_pct double")
     feats = models.groupBy("collection").agg(F.count(F.lit(1)).alias("model_features"))
     spam = preds.groupBy("collection").agg(F.count(F.when(F.col("prediction") == "spam", 1)).alias("predicted_spam"))
-    return feats.join(spam, "collection").join(quality, "collection").select(
-        "collection", "model_features", "predicted_spam", "one_minus_roca_pct"
+    return quality.join(feats, "collection", "left").join(spam, "collection", "left").select(
+        "collection",
+        F.coalesce("model_features", F.lit(0)).alias("model_features"),
+        F.coalesce("predicted_spam", F.lit(0)).alias("predicted_spam"),
+        "one_minus_roca_pct",
     )

@@ -52,7 +52,7 @@ def spam_train_online_stream(spark: SparkSession, data_dir: str, collection: str
                 F.lit("all").alias("seq"), "feature", "weight"
             )
         inst = batch.select(F.lit("all").alias("seq"), "line_id", "y", "features")
-        weights = sgd.train_sequences(inst, "seq", ["line_id"], "line_id", delta, start)
+        weights = sgd.train_sequences(inst, "seq", ["line_id"], delta, start)
         weights.select("feature", "weight").write.mode("overwrite").parquet(f"{base}/weights/b={batch_id}")
         spark.createDataFrame([(batch_id,)], "batch bigint").write.mode("append").parquet(base + "/commits")
 

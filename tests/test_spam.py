@@ -7,8 +7,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from minekit.operators import evaluation
+from minekit.operators import evaluation, sgd
 from minekit.plans import spam
+from minekit.runtime import job_dir
 from minekit.sources.model_text import model_from_lines, model_lines, prediction_lines
 from tables import data_dir
 
@@ -179,3 +180,52 @@ def test_dirty_tables_match_brute_force(spark, odd):
             expected[r["line_id"]] = sum(saved.get(f, 0.0) for f in words[2:])
     assert got.keys() == expected.keys()
     assert all(math.isclose(got[k], expected[k], abs_tol=1e-9) for k in expected)
+
+
+def test_chunks_keep_their_budget(spark):
+    # Made-up documents: most have one feature, every fiftieth has 400.
+    sizes = [400 if i % 50 == 7 else 1 for i in range(500)]
+    rows = [("s" if i % 3 else "t", i, ["f"] * n) for i, n in enumerate(sizes)]
+    inst = spark.createDataFrame(rows, "seq string, line_id bigint, features array<string>")
+    got = sgd.chunk_plan(inst, "seq", ["line_id"], budget=100).collect()
+    assert len(got) == len(rows)
+    for seq in ("s", "t"):
+        own = sorted((r["line_id"], r["chunk"], len(r["features"]) + 1) for r in got if r["seq"] == seq)
+        chunks = [c for _, c, _ in own]
+        assert chunks == sorted(chunks)
+        for chunk in set(chunks):
+            weights_ = [w for _, c, w in own if c == chunk]
+            assert sum(weights_[:-1]) < 100
+
+
+def test_scores_of_training_lines(spark, small):
+    got = {r["doc_id"]: r["score"] for r in spam.score_instances(spark, small).collect()}
+    assert close(got, {"d1": 0.596452419, "d2": -0.3121765, "d3": 1.255081338, "d4": 0.0})
+
+
+def test_train_and_evaluate(spark, small):
+    row = spam.spam_train_and_evaluate(spark, small, collection="c", delta=0.5).first()
+    assert (row["model_features"], row["test_rows"], row["predicted_spam"]) == (3, 5, 2)
+    assert math.isclose(row["one_minus_roca_pct"], 25.0)
+    assert math.isclose(spam.spam_evaluate_approx(spark, small).first()[0], 25.0, rel_tol=0.03)
+
+
+def test_every_collection_has_its_model(spark):
+    # Made-up collections with number-like names; the second has no document that trains.
+    train = [(i, "01", line) for i, _, line in TRAIN] + [(9, "02", "x1 other z")]
+    folder = data_dir(spark, spam_train=train, spam_test=TEST)
+    models = spam.spam_train_per_collection(spark, folder, delta=0.5).collect()
+    assert {r["collection"] for r in models} == {"01"}
+    assert close({r["feature"]: r["weight"] for r in models}, MODEL)
+    rows = {r["collection"]: tuple(r)[1:] for r in spam.spam_evaluate_per_collection(spark, folder, delta=0.5).collect()}
+    assert rows.keys() == {"01", "02"}
+    assert rows["01"][:2] == (3, 2) and math.isclose(rows["01"][2], 25.0)
+    assert rows["02"][:2] == (0, 0) and math.isclose(rows["02"][2], 50.0)
+
+
+def test_skipped_lines_are_counted(spark, scratch):
+    folder = data_dir(spark, spam_train=[*TRAIN, (5, "c", "lonely"), (6, "c", "alone ")])
+    out = scratch + "/skipped"
+    spam.spam_train_model(spark, folder, collection="c", out_dir=out)
+    path = job_dir(spark, "spam_train_model", folder, out) + "/skipped_count"
+    assert spark.read.parquet(path).first()["skipped_lines"] == 2
