@@ -77,6 +77,26 @@ def test_closed_graph_converges_after_three(spark, closed):
     assert math.isclose(graph.rank_delta(spark, closed).first()["delta"], 0.046875)
 
 
+def test_sweep_matches_replay(spark, closed):
+    edges = {int(line.split()[0]): [int(x) for x in line.split()[1:]] for line in CLOSED}
+    want = {}
+    for jump in (0.15, 0.5):
+        rank, change, iterations = {0: 1.0}, 1.0, 0
+        while change >= 0.5 / len(edges):
+            new = {}
+            for node, r in rank.items():
+                out = edges[node]
+                new[0] = new.get(0, 0.0) + (r * jump if out else r)
+                for target in out:
+                    new[target] = new.get(target, 0.0) + r * (1 - jump) / len(out)
+            change = max(abs(new.get(k, 0.0) - rank.get(k, 0.0)) for k in new.keys() | rank.keys())
+            rank, iterations = new, iterations + 1
+        want |= {(jump, node): (r, iterations) for node, r in rank.items()}
+    got = {(r["jump_factor"], r["node"]): (r["rank"], r["iterations"]) for r in graph.ppr_converged_sweep(spark, closed).collect()}
+    assert got.keys() == want.keys()
+    assert all(math.isclose(got[k][0], r, abs_tol=1e-12) and got[k][1] == n for k, (r, n) in want.items())
+
+
 def test_leaking_graph_loses_mass(spark, leaking):
     expected = {
         1: {0: 0.625, 1: 0.25, 9: 0.125},
