@@ -103,6 +103,22 @@ def _halves(words: Words, numbers: np.ndarray) -> Halves:
     return Halves(half[known], numbers[known], int(each.sum()), np.bincount(half, minlength=int(each.sum())), np.repeat(np.arange(len(counts)), each))
 
 
+def _row_sums(rows: np.ndarray, at: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Sums of rows[at] over the runs of `at` that begin at `first`.
+
+    All runs add their first row, then their second, and so on, the longest runs in front.
+    """
+    length = np.diff(np.append(first, len(at)))
+    order = np.argsort(-length, kind="stable")
+    start, sums = first[order], rows[at[first[order]]]
+    longer = len(length) - np.cumsum(np.bincount(length))
+    for i in range(1, len(longer) - 1):
+        sums[: longer[i]] += rows[at[start[: longer[i]] + i]]
+    out = np.empty_like(sums)
+    out[order] = sums
+    return out
+
+
 def _frequencies(docs: DataFrame, benchmark: Benchmark) -> tuple[np.ndarray, int]:
     """In how many half passages each term occurs, and their total."""
     size = len(benchmark.terms)
@@ -128,7 +144,7 @@ def _directions(docs: DataFrame, benchmark: Benchmark, weights: np.ndarray) -> n
     """
     size = len(weights)
     rank = min(RANK, size)
-    start = np.random.default_rng(1).standard_normal((size, rank)).astype(np.float32)
+    start = np.random.default_rng(1).standard_normal((size, rank)).astype(np.float32) * weights[:, None]
 
     def multiplied(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((size, rank), dtype=np.float32)
@@ -138,14 +154,12 @@ def _directions(docs: DataFrame, benchmark: Benchmark, weights: np.ndarray) -> n
             some = weights[halves.term] > 0
             half, term = halves.half[some], halves.term[some]
             if len(half):
-                first = np.flatnonzero(np.append(True, half[1:] != half[:-1]))
-                weight = weights[term][:, None]
-                seen = np.add.reduceat(start[term] * weight, first)
-                back = np.repeat(seen, np.diff(np.append(first, len(half))), axis=0) * weight
+                new = np.append(True, half[1:] != half[:-1])
+                seen = _row_sums(start, term, np.flatnonzero(new))
                 order = np.argsort(term, kind="stable")
                 ordered = term[order]
                 edge = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
-                total[ordered[edge]] += np.add.reduceat(back[order], edge)
+                total[ordered[edge]] += _row_sums(seen, (np.cumsum(new) - 1)[order], edge) * weights[ordered[edge]][:, None]
         full = np.flatnonzero(total.any(axis=1))
         for at in range(0, len(full), _MATRIX_ROWS):
             rows = full[at : at + _MATRIX_ROWS]
@@ -198,7 +212,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text
     missed = vectors - vectors @ basis @ basis.T
     poor = missed[np.linalg.norm(missed, axis=1) > 0.3]  # items that the directions hardly show get their own
     basis = np.concatenate([basis, np.linalg.qr(poor.T)[0]], axis=1).astype(np.float32)
-    latent = basis @ (vectors @ basis).T  # what a word adds to a passage's product with each item
+    latent = basis @ (vectors @ basis).T * weights[:, None]  # what a word adds to a passage's product with each item
     shared = docs.sparkSession.sparkContext.broadcast((known, weights, latent))
 
     def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -223,12 +237,12 @@ def _search(column: pa.Array, known: Benchmark, weights: np.ndarray, latent: np.
         return []
     top = float(weights.max())
     square = np.bincount(half, weight**2, halves.number) + top**2 * np.maximum(0, halves.size - np.bincount(halves.half, minlength=halves.number))
-    mass = np.bincount(half, weight**2, halves.number)
+    most = np.bincount(half, latent.max(axis=1)[term], halves.number)
     joined = np.append(halves.doc[1:] == halves.doc[:-1], False)
     both = lambda x: x + np.where(joined, np.append(x[1:], 0), 0)
-    square, mass = np.maximum(both(square), 1e-9), both(mass)
-    # A cosine is at most the share of the passage that the benchmark's words make up.
-    near = np.flatnonzero(mass >= COSINE**2 * square)
+    square = np.maximum(both(square), 1e-9)
+    # No item gets more from a passage than the most that each of its words adds to any item.
+    near = np.flatnonzero(both(most) >= 0.999 * COSINE * np.sqrt(square))
     if not len(near):
         return []
     needed = np.zeros(halves.number + 1, dtype=bool)
@@ -237,7 +251,7 @@ def _search(column: pa.Array, known: Benchmark, weights: np.ndarray, latent: np.
     row = np.cumsum(needed) - 1
     sums = np.zeros((int(needed.sum()), latent.shape[1]), dtype=np.float32)
     first = np.flatnonzero(np.append(True, half[use][1:] != half[use][:-1]))
-    sums[row[half[use][first]]] = np.add.reduceat(latent[term[use]] * weight[use][:, None], first)
+    sums[row[half[use][first]]] = _row_sums(latent, term[use], first)
     passage = sums[row[near]] + np.where(joined[near], 1, 0)[:, None] * sums[np.minimum(row[near] + 1, len(sums) - 1)]
     cosine = passage / np.sqrt(square[near])[:, None]
 
