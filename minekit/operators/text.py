@@ -393,14 +393,16 @@ def distinct_token_count(lines: DataFrame) -> DataFrame:
 
 def corpus_profile(lines: DataFrame) -> DataFrame:
     """One row: lines, empty_lines, token_occurrences, distinct_tokens, distinct_pairs."""
-    per_line = line_tokens(lines).select(F.size("tokens").alias("n"))
+    # The corpus is tokenized once; all figures come from the stored words.
+    per_line = line_tokens(lines).select("line_id", F.size("tokens").alias("n"), distinct_sorted_tokens(F.col("tokens")).alias("tokens"))
+    per_line = cut_lineage(per_line)
     basic = per_line.agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum(F.when(F.col("n") == 0, 1).otherwise(0)).cast("bigint").alias("empty_lines"),
         F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("token_occurrences"),
     )
     # One vocabulary pass serves both distinct counts: the id table has a row per token.
-    sets = line_token_sets(lines)
+    sets = per_line.select("line_id", "tokens")
     ids = cut_lineage(token_ids(token_line_counts(sets).select("token")))
     vocabulary = ids.agg(F.count(F.lit(1)).alias("distinct_tokens"))
     return (

@@ -2,8 +2,8 @@
 
 Requests are de-duplicated by ``request_id`` in streaming state (a redelivered
 request is answered once; late rows, with an earlier ``asked_at``, are
-answered too). Each micro-batch is answered with the batch lookup operators
-against the static corpus and written under its batch id, so a replayed batch
+answered too). The corpus is split into words once per run. Each micro-batch is answered
+from these stored words and written under its batch id, so a replayed batch
 replaces its own answers.
 """
 
@@ -29,11 +29,11 @@ def word_pair_lookup_stream(spark: SparkSession, data_dir: str, out_dir: str | N
                             max_batches: int | None = None) -> DataFrame:
     """request_id, asked_at, token1, token2, cooc_count, lift, pmi for every two-word request received."""
     base = job_dir(spark, "word_pair_lookup_stream", data_dir, out_dir)
-    lines = cut_lineage(read_corpus(spark, data_dir))
+    words = cut_lineage(lookups.corpus_words(read_corpus(spark, data_dir)))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         batch = cut_lineage(batch)
-        answers = lookups.pair_lookup(lines, pair_requests(batch))
+        answers = lookups.pair_lookup(words, pair_requests(batch))
         out = answers.join(batch.select("request_id", "asked_at"), "request_id")
         out.select("request_id", "asked_at", "token1", "token2", "cooc_count", "lift", "pmi").write.mode(
             "overwrite"
@@ -50,11 +50,12 @@ def word_top_partners_stream(spark: SparkSession, data_dir: str, out_dir: str |
                              max_batches: int | None = None) -> DataFrame:
     """request_id, token, token_count, rank, partner, cooc_count, share for every partner request received."""
     base = job_dir(spark, "word_top_partners_stream", data_dir, out_dir)
-    lines = cut_lineage(read_corpus(spark, data_dir))
+    corpus = lookups.encoded_corpus(read_corpus(spark, data_dir))
+    corpus.lines = cut_lineage(corpus.lines)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         batch = cut_lineage(batch)
-        answers = lookups.top_partners(lines, partner_requests(batch))
+        answers = lookups.top_partners(corpus, partner_requests(batch))
         answers.select("request_id", "token", "token_count", "rank", "partner", "cooc_count", "share").write.mode(
             "overwrite"
         ).parquet(f"{base}/answers/batch={batch_id}")

@@ -30,7 +30,7 @@ def test_large_sides_take_the_shuffle_join(spark, sf001):
     lines = read_corpus(spark, sf001)
     requests = partner_requests(read_requests(spark, sf001))
     broadcast_pmi = rows_of(ops.pmi(lines, 5))
-    broadcast_partners = rows_of(lookups.top_partners(lines, requests))
+    broadcast_partners = rows_of(lookups.top_partners(lookups.encoded_corpus(lines), requests))
     keys = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
     saved = {k: spark.conf.get(k, None) for k in keys}
     for k in keys:
@@ -42,7 +42,7 @@ def test_large_sides_take_the_shuffle_join(spark, sf001):
             shuffled.explain()
         assert "SortMergeJoin" in out.getvalue()
         assert rows_of(shuffled) == broadcast_pmi
-        assert rows_of(lookups.top_partners(lines, requests)) == broadcast_partners
+        assert rows_of(lookups.top_partners(lookups.encoded_corpus(lines), requests)) == broadcast_partners
     finally:
         for k, v in saved.items():
             if v is None:
