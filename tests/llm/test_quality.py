@@ -43,5 +43,24 @@ def test_frequent_lines_deplete_documents_but_not_copies(spark):
     assert quality.without_lines(full[0][1], rows[0].frequent) == full[0][1].split("\n")[1]
 
 
+def test_common_words_and_copies_do_not_hide_a_frequent_line(spark):
+    rng = random.Random(5)
+    words = [f"w{i}" for i in range(400)]
+    some = lambda n: rng.choices(words, k=n)
+    menu = "\n".join(" ".join(some(8)) for _ in range(5))
+    pages = [(i, menu + "\n" + " ".join(some(150)), "a") for i in range(300)]
+    page = some(200)
+    copies = [(i, menu + "\n" + " ".join(page), "a") for i in range(1000, 2500)]
+    near = []
+    for i in range(3000, 5000):  # a few words of the article differ in each
+        article = list(page)
+        article[rng.randrange(200)] = f"x{i}"
+        near.append((i, "\n".join(" ".join(article[k : k + 20]) for k in range(0, 200, 20)), "b"))
+    docs = spark.createDataFrame(pages + copies + near, "doc_id long, text string, source string")
+    rows = {r.doc_id: r for r in quality.judge(docs).collect()}
+    assert {rows[i].n_frequent for i, *_ in pages + copies} == {40}
+    assert {rows[i].n_frequent for i, *_ in near} == {0}
+
+
 def test_empty_table(spark):
     assert quality.judge(spark.createDataFrame([], "doc_id long, text string, source string")).collect() == []
