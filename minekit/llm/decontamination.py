@@ -29,8 +29,9 @@ from minekit.runtime import read_table
 #: Words of half a passage; passages overlap by half.
 HALF = 32
 RANK = 128
-#: Words in a larger part of all half passages than this carry no weight.
+#: Words in a larger part of all half passages than this carry no weight, except in items that mostly consist of them.
 COMMON = 0.02
+#: Least cosine of a passage and an item; lower for items that are too short or too common to reach it.
 COSINE = 0.2
 #: Share of an item's weighted words found in order that proves it, alone or with most of the answer's.
 SURE, LIKELY, ANSWER = 0.75, 0.5, 0.75
@@ -137,6 +138,21 @@ def _frequencies(docs: DataFrame, benchmark: Benchmark) -> tuple[np.ndarray, int
     return np.array([found.get(i, 0) for i in range(size)], dtype=np.int64), found.get(-1, 0)
 
 
+def _weights(known: Benchmark, seen: np.ndarray, total: int) -> np.ndarray:
+    """Weight of every term: the rarer the higher, and none for common words that no item depends on.
+
+    A text with many copies makes all its words common. An item in it would lose them
+    all, so items keep their common words if these are more than half of the item.
+    """
+    # In a very small corpus "common" has no meaning.
+    heavy = seen <= max(20, COMMON * total)
+    kept = heavy.copy()
+    for item in known.items:
+        if 2 * np.count_nonzero(heavy[item]) < len(item):
+            kept[item] = True
+    return np.where(kept, np.log((total + 1) / (seen + 1)) + 0.1, 0).astype(np.float32)
+
+
 def _directions(docs: DataFrame, benchmark: Benchmark, weights: np.ndarray) -> np.ndarray:
     """Orthonormal basis (terms by rank) of the space that holds most of the passages' vectors.
 
@@ -200,8 +216,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text
     rows = docs.select(docs[id_column].alias("id"), docs[text].cast("string").alias("text"))
     known = read_benchmark(benchmark)
     seen, total = _frequencies(rows, known)
-    # Too common words weigh nothing, unless the corpus is so small that "common" has no meaning.
-    weights = np.where(seen <= max(20, COMMON * total), np.log((total + 1) / (seen + 1)) + 0.1, 0).astype(np.float32)
+    weights = _weights(known, seen, total)
     basis = _directions(rows, known, weights)
 
     vectors = np.zeros((len(known.items), len(weights)), dtype=np.float32)
@@ -212,8 +227,11 @@ def leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text
     missed = vectors - vectors @ basis @ basis.T
     poor = missed[np.linalg.norm(missed, axis=1) > 0.3]  # items that the directions hardly show get their own
     basis = np.concatenate([basis, np.linalg.qr(poor.T)[0]], axis=1).astype(np.float32)
-    latent = basis @ (vectors @ basis).T * weights[:, None]  # what a word adds to a passage's product with each item
-    shared = docs.sparkSession.sparkContext.broadcast((known, weights, latent))
+    # An item with SURE of its words in a passage of the rarest words must pass, so the products of weak items are raised.
+    reached = SURE * length / np.sqrt(length**2 + 2 * HALF * weights.max(initial=0) ** 2 + 1e-9)
+    raised = (COSINE / np.clip(reached, 1e-9, COSINE)).astype(np.float32)
+    latent = basis @ (vectors @ basis).T * weights[:, None] * raised  # what a word adds to a passage's product with each item
+    shared = docs.sparkSession.sparkContext.broadcast((known, weights, latent, raised))
 
     def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
@@ -226,7 +244,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text
     return rows.mapInArrow(searched, schema).withColumnRenamed("id", id_column)
 
 
-def _search(column: pa.Array, known: Benchmark, weights: np.ndarray, latent: np.ndarray) -> list[tuple[int, int, float, float, float]]:
+def _search(column: pa.Array, known: Benchmark, weights: np.ndarray, latent: np.ndarray, raised: np.ndarray) -> list[tuple[int, int, float, float, float]]:
     words = _bare(column)
     numbers = known.numbers(words)
     halves = _halves(words, numbers)
@@ -268,7 +286,7 @@ def _search(column: pa.Array, known: Benchmark, weights: np.ndarray, latent: np.
             shares.append(common_words(content, around) / len(content) if len(content) else 1.0)
         if shares[0] >= SURE or shares[0] >= LIKELY and shares[1] >= ANSWER:
             key = (doc, known.ids[item])
-            best[key] = max(best.get(key, (0.0, 0.0, 0.0)), (shares[0], shares[1], float(cosine[at, item])))
+            best[key] = max(best.get(key, (0.0, 0.0, 0.0)), (shares[0], shares[1], float(cosine[at, item] / raised[item])))
     return [(doc, item, cos, common, answer) for (doc, item), (common, answer, cos) in best.items()]
 
 

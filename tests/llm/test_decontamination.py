@@ -41,3 +41,16 @@ def test_leaks(spark):
     assert {(r.doc_id, r.item_id) for r in found} == planted
     assert len(found) == len(planted) + 1
     assert leaks(table.limit(0), benchmark).collect() == leaks(table, benchmark.limit(0)).collect() == []
+
+
+def test_an_item_in_a_third_of_the_documents(spark):
+    rng = random.Random(4)
+    some = lambda n: [f"w{rng.randrange(20_000)}" for _ in range(n)]
+    item, other, copied = some(20), some(20), some(300)
+    copied[100:120] = item
+    docs = [(i, " ".join(copied if i % 3 == 0 else some(300))) for i in range(600)]
+    docs += [(1000, " ".join(some(70) + item + some(70))), (1001, " ".join(some(70) + other + some(70)))]
+    table = spark.createDataFrame(docs, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, " ".join(item)), (2, " ".join(other))], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in leaks(table, benchmark).collect()}
+    assert found == {(i, 1) for i in [*range(0, 600, 3), 1000]} | {(1001, 2)}
