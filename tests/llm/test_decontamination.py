@@ -54,3 +54,19 @@ def test_an_item_in_a_third_of_the_documents(spark):
     benchmark = spark.createDataFrame([(1, " ".join(item)), (2, " ".join(other))], "item_id long, text string")
     found = {(r.doc_id, r.item_id) for r in leaks(table, benchmark).collect()}
     assert found == {(i, 1) for i in [*range(0, 600, 3), 1000]} | {(1001, 2)}
+
+
+def test_a_short_item_of_rather_common_words(spark):
+    """The other words of its passages are as rare as can be."""
+    rng = random.Random(8)
+    item, rare = [f"w{i}" for i in range(8)], [f"r{i}" for i in range(20)]
+    some = lambda n: [f"x{rng.randrange(10**6)}" for _ in range(n)]
+    docs = []
+    for i in range(800):
+        text = some(320)
+        text[rng.randrange(320)] = item[i % 8]
+        docs.append((i, " ".join(text)))
+    docs.append((1000, " ".join(some(70) + item + some(70))))
+    table = spark.createDataFrame(docs, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, " ".join(item)), (2, " ".join(rare))], "item_id long, text string")
+    assert [(r.doc_id, r.item_id) for r in leaks(table, benchmark).collect()] == [(1000, 1)]
