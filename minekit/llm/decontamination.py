@@ -6,8 +6,9 @@ passages use the benchmark's words together. Passages and items are compared by
 cosine in that latent space. Candidates then have to share the item's words in order
 (longest common subsequence), and its answer, which is its last sentence.
 
-The benchmark is small and known to every task; its words are the only columns that
-matter to a comparison. Other words of a passage count in its length.
+Every task knows the items it searches for; their words are the only columns that
+matter to a comparison. Other words of a passage count in its length. A large benchmark
+is searched for in blocks of items, so that its size does not matter to memory.
 """
 
 from __future__ import annotations
@@ -15,14 +16,16 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from minekit.llm.storage import stored_together
 from minekit.llm.words import Words, mix, slices, words_of
 from minekit.runtime import read_table
 
@@ -36,6 +39,8 @@ COSINE = 0.2
 #: Share of an item's weighted words found in order that proves it, alone or with most of the answer's.
 SURE, LIKELY, ANSWER = 0.75, 0.5, 0.75
 _MATRIX_ROWS = 256
+#: Items times their words in a block of the benchmark, at most; matrices of that size go to every task.
+BLOCK_CELLS = 1 << 24
 
 
 @dataclass
@@ -73,9 +78,22 @@ def _bare(column: pa.Array) -> Words:
     return words_of(pc.utf8_lower(column), marks="dropped")
 
 
-def read_benchmark(benchmark: DataFrame, id_column: str = "item_id", text: str = "text") -> Benchmark:
-    """Collect the items, a small table by nature. Null and blank ones are left out."""
-    rows = benchmark.select(benchmark[id_column].alias("id"), benchmark[text].alias("text")).where("id is not null and text is not null").distinct().orderBy("id", "text").collect()
+def read_benchmark(benchmark: DataFrame, id_column: str = "item_id", text: str = "text") -> Iterator[Benchmark]:
+    """The items in blocks, one block at least. Null and blank items are left out; texts that share an id stay together."""
+    rows = benchmark.select(benchmark[id_column].alias("id"), benchmark[text].alias("text")).where("id is not null and text is not null").distinct().orderBy("id", "text")
+    block: list[Row] = []
+    size = 0
+    for row in rows.toLocalIterator():
+        more = len(re.findall(r"\w+", row.text))
+        if block and row.id != block[-1].id and (len(block) + 1) * (size + more) > BLOCK_CELLS:
+            yield _block(block)
+            block, size = [], 0
+        block.append(row)
+        size += more
+    yield _block(block)
+
+
+def _block(rows: list[Row]) -> Benchmark:
     items = _plain_words([r.text for r in rows])
     answers = _plain_words([([x for x in re.split(r"[.!?\n]+", r.text) if x.strip()] or [""])[-1] for r in rows])
     full = [i for i, x in enumerate(items) if len(x)]
@@ -214,7 +232,14 @@ def leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text
     documents there are no rows. Each row of a repeated id is judged by itself.
     """
     rows = docs.select(docs[id_column].alias("id"), docs[text].cast("string").alias("text"))
-    known = read_benchmark(benchmark)
+    blocks = read_benchmark(benchmark)
+    first, second = next(blocks), next(blocks, None)
+    found = _leaks_of(rows, first) if second is None else stored_together(_leaks_of(rows, x) for x in chain([first, second], blocks))
+    return found.withColumnRenamed("id", id_column)
+
+
+def _leaks_of(rows: DataFrame, known: Benchmark) -> DataFrame:
+    """The pairs for one block of items."""
     seen, total = _frequencies(rows, known)
     weights = _weights(known, seen, total)
     basis = _directions(rows, known, weights)
@@ -231,7 +256,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text
     reached = SURE * length / np.sqrt(length**2 + 2 * HALF * weights.max(initial=0) ** 2 + 1e-9)
     raised = (COSINE / np.clip(reached, 1e-9, COSINE)).astype(np.float32)
     latent = basis @ (vectors @ basis).T * weights[:, None] * raised  # what a word adds to a passage's product with each item
-    shared = docs.sparkSession.sparkContext.broadcast((known, weights, latent, raised))
+    shared = rows.sparkSession.sparkContext.broadcast((known, weights, latent, raised))
 
     def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
@@ -241,7 +266,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text
             yield pa.RecordBatch.from_arrays([part["id"].take(owner), *values], names=["id", "item_id", "cosine", "common", "answer"])
 
     schema = T.StructType([rows.schema["id"], *T.StructType.fromDDL("item_id long, cosine double, common double, answer double")])
-    return rows.mapInArrow(searched, schema).withColumnRenamed("id", id_column)
+    return rows.mapInArrow(searched, schema)
 
 
 def _search(column: pa.Array, known: Benchmark, weights: np.ndarray, latent: np.ndarray, raised: np.ndarray) -> list[tuple[int, int, float, float, float]]:

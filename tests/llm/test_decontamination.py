@@ -2,6 +2,7 @@
 
 import random
 
+from minekit.llm import decontamination
 from minekit.llm.decontamination import common_words, leaks
 
 
@@ -70,3 +71,13 @@ def test_a_short_item_of_rather_common_words(spark):
     table = spark.createDataFrame(docs, "doc_id long, text string")
     benchmark = spark.createDataFrame([(1, " ".join(item)), (2, " ".join(rare))], "item_id long, text string")
     assert [(r.doc_id, r.item_id) for r in leaks(table, benchmark).collect()] == [(1000, 1)]
+
+
+def test_a_large_benchmark_is_searched_in_blocks(spark, monkeypatch):
+    rng = random.Random(7)
+    items = [" ".join(f"w{rng.randrange(5000)}" for _ in range(20)) for _ in range(12)]
+    table = spark.createDataFrame([(i, f"before it {x} after it") for i, x in enumerate(items)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([*enumerate(items), (3, items[4])], "item_id long, text string")
+    monkeypatch.setattr(decontamination, "BLOCK_CELLS", 5 * 100)
+    assert [len(x.ids) for x in decontamination.read_benchmark(benchmark)] == [5, 5, 3]
+    assert {(r.doc_id, r.item_id) for r in leaks(table, benchmark).collect()} == {(i, i) for i in range(12)} | {(4, 3)}
