@@ -2,12 +2,13 @@
 
 The vocabulary comes from a trained byte-pair model. Spaces become a visible mark, and
 in each word the best-ranked neighbouring pieces merge first. With dropout, a keyed
-hash decides for each merge that comes up on the agenda whether it is skipped. The
-same seed gives the same pieces again; other seeds cut the same text differently.
-All of them decode to it.
+hash decides for each merge that comes up on the agenda whether it is skipped, anew at
+every place of every text. The same seed gives the same pieces again; other seeds cut
+the same text differently. All of them decode to it.
 
 A task merges all distinct words of a few megabytes of text at once, one merge per
-word and step, in arrays. Very long words go through an agenda of their own.
+word and step, in arrays. Only where a merge is skipped, a word is merged again for its
+own place. Very long words go through an agenda of their own.
 """
 
 from __future__ import annotations
@@ -29,8 +30,6 @@ from minekit.runtime import read_table
 SPACE = "▁"
 MODEL = "piece_bpe_32k.model"
 DROPOUT = 0.1
-#: Ways to cut the words of a corpus within one seed; a document uses one of them.
-VARIANTS = 4
 #: Words of more characters have their own agenda.
 LONG_WORD = 48
 
@@ -87,8 +86,13 @@ class Pieces:
             found[other] = self.pair[at[other]]
         return np.where(found == key, self.rank[at], _NEVER), self.merged[at]
 
-    def _cut(self, symbols: np.ndarray, length: np.ndarray, key: np.ndarray, dropout: float) -> tuple[np.ndarray, np.ndarray]:
-        """Merge within words; returns the remaining symbols and their number in each word."""
+    def _cut(self, symbols: np.ndarray, length: np.ndarray, key: np.ndarray, dropout: float, made: list[tuple[np.ndarray, np.ndarray]] | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Merge within words; returns the remaining symbols and their number in each word.
+
+        `made` receives the words and the merges of every step, as rank << 32 | place.
+        """
+        if not len(symbols):
+            return symbols, np.zeros(len(length), dtype=np.int64)
         word = np.repeat(np.arange(len(length)), length)
         place = np.arange(len(symbols)) - np.repeat(np.cumsum(length) - length, length)
         rank, merged = self._pairs(symbols, np.append(symbols[1:], 0))
@@ -108,6 +112,8 @@ class Pieces:
                 skipped = _skipped(rank[at], place[at], key[word[at]], dropout)
                 rank[at[skipped]] = _NEVER
                 at = at[~skipped]
+            if made is not None:
+                made.append((word[at], rank[at] << 32 | place[at]))
             symbols[at] = merged[at]
             left = np.ones(len(word), dtype=bool)
             left[at + 1] = False
@@ -166,17 +172,26 @@ class Pieces:
         power = np.cumprod(np.full(LONG_WORD, 0x9E3779B97F4A7C15, dtype=np.uint64))
         name = np.add.reduceat(codes * power[np.minimum(place, LONG_WORD - 1)], first)
         long_ = length > LONG_WORD
-        _, shown, entry = np.unique(mix(name + mix(keys[owner] + length.astype(np.uint64)))[~long_], return_index=True, return_inverse=True)
-        one = np.flatnonzero(~long_)[shown]
-        inside = np.repeat(first[one] - (np.cumsum(length[one]) - length[one]), length[one]) + np.arange(int(length[one].sum()))
-        flat, count = self._cut(symbols[inside], length[one], keys[owner[one]], dropout)
-        longs = [self._cut_long(symbols[first[i] : first[i] + length[i]], keys[owner[i]], dropout) for i in np.flatnonzero(long_)]
+        short = np.flatnonzero(~long_)
+        _, shown, entry = np.unique(mix(name + mix(length.astype(np.uint64)))[short], return_index=True, return_inverse=True)
+        one = short[shown]
+        letters = lambda some: symbols[_ranges(first[some], length[some])]
+        own = mix(keys[owner] + (np.arange(len(first)) - np.searchsorted(owner, owner)).astype(np.uint64))  # of each word at its place
+        made: list[tuple[np.ndarray, np.ndarray]] = []
+        flat, count = self._cut(letters(one), length[one], own[one], 0.0, made if dropout else None)
+        if made:
+            again = _with_skips(made, entry, own[short], dropout)
+            entry[again] = len(one) + np.arange(len(again))
+            cut = self._cut(letters(short[again]), length[short[again]], own[short[again]], dropout)
+            flat, count = np.concatenate([flat, cut[0]]), np.concatenate([count, cut[1]])
+        shorts = len(count)
+        longs = [self._cut_long(symbols[first[i] : first[i] + length[i]], own[i], dropout) for i in np.flatnonzero(long_)]
         flat, count = np.concatenate([flat, *longs]), np.concatenate([count, np.array([len(x) for x in longs], dtype=np.int64)])
         flat, count = self._with_bytes(flat, count)
 
         entries = np.empty(len(first), dtype=np.int64)
         entries[~long_] = entry
-        entries[long_] = len(one) + np.arange(len(longs))
+        entries[long_] = shorts + np.arange(len(longs))
         ids = flat[_ranges((np.cumsum(count) - count)[entries], count[entries])]
         return ids.astype(np.int32), np.bincount(owner, count[entries], len(texts)).astype(np.int64)
 
@@ -215,6 +230,16 @@ def _skipped(rank: np.ndarray, place: np.ndarray, key: np.ndarray, dropout: floa
     return mix((rank << 32 | place).astype(np.uint64) ^ key) < np.uint64(dropout * (1 << 64))
 
 
+def _with_skips(made: list[tuple[np.ndarray, np.ndarray]], entry: np.ndarray, key: np.ndarray, dropout: float) -> np.ndarray:
+    """The places whose key skips one of the merges `made` in their word, `entry`."""
+    word, merge = (np.concatenate(x) for x in zip(*made, strict=True))
+    merge = merge[np.argsort(word, kind="stable")]
+    steps = np.bincount(word, minlength=int(entry.max()) + 1)
+    tried = merge[_ranges((np.cumsum(steps) - steps)[entry], steps[entry])]
+    at = np.repeat(np.arange(len(entry)), steps[entry])
+    return np.unique(at[_skipped(tried >> 32, tried & _PLACE, key[at], dropout)])
+
+
 def model_bytes(path: str | None = None) -> bytes:
     """A SentencePiece byte-pair model; by default the one in the folder TOKENIZER_DIR."""
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], MODEL), "rb") as file:
@@ -225,7 +250,7 @@ def encode(docs: DataFrame, model: bytes, seed: int = 0, dropout: float = DROPOU
     """Encode whole texts: (id_column, token_ids array<int>, n_tokens long, exact boolean).
 
     `exact` tells that the ids decode to the text. Null and empty texts have no ids.
-    The id decides which of the seed's ways to cut words a document uses.
+    Seed, id and place in the text decide which merges a word skips.
     """
     shared, loaded = docs.sparkSession.sparkContext.broadcast(model), []
 
@@ -238,7 +263,7 @@ def encode(docs: DataFrame, model: bytes, seed: int = 0, dropout: float = DROPOU
             lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)), pa.int32()), pa.array(ids))
             yield pa.RecordBatch.from_arrays([part["id"], lists, pa.array(counts), pa.array(same)], names=["id", "token_ids", "n_tokens", "exact"])
 
-    key = F.pmod(F.xxhash64(docs[id_column]), F.lit(VARIANTS)) + F.lit(VARIANTS * seed)
+    key = F.xxhash64(F.lit(seed), docs[id_column])
     rows = docs.select(docs[id_column].alias("id"), docs[text].cast("string").alias("text"), key.alias("key"))
     schema = T.StructType([rows.schema["id"], *T.StructType.fromDDL("token_ids array<int>, n_tokens long, exact boolean")])
     return rows.mapInArrow(encoded, schema).withColumnRenamed("id", id_column)

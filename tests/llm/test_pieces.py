@@ -40,6 +40,26 @@ def test_dropout_varies_and_decodes_exactly(model):
     assert runs[0] == runs[1] != runs[2]
 
 
+def test_every_place_has_its_own_dropout(model):
+    own, text = pieces.Pieces(model), "internationalisation of the nation " * 500
+    ids, counts = own.encode([text, text], np.array([1, 2], dtype=np.uint64), 0.1)
+    one, other = cut(ids, counts)
+    assert one != other
+    words, starts = set(), [i for i, x in enumerate(one) if own.raw[own.raw_start[x]] == 32] + [len(one)]
+    for a, b in zip(starts[:-1], starts[1:], strict=True):
+        if own.decode(np.array(one[a:b]), np.array([b - a])) == ["internationalisation"]:
+            words.add(tuple(one[a:b]))
+    assert len(words) > 10
+    single = [x for x in one if own.decode(np.array([x]), np.array([1])) == ["of"]]
+    assert 400 < len(single) < 500
+
+
+def test_a_long_word_alone(model):
+    own = pieces.Pieces(model)
+    ids, counts = own.encode(["y" * 100], np.zeros(1, dtype=np.uint64), 0.1)
+    assert own.decode(ids, counts) == ["y" * 100]
+
+
 def test_both_agendas_agree(model, monkeypatch):
     own, some = pieces.Pieces(model), [x for x in texts() if x and len(x) < 3000]
     keys = np.full(len(some), 9, dtype=np.uint64)
