@@ -66,7 +66,7 @@ NAMES = [
     ("mpl-2", "mpl", "mpl(?: v)? ?2(?: 0)?"),
     ("ms-pl", "microsoft", "microsoft public"),
     ("odbl-1", "database", "open database licen[cs]e"),
-    ("ofl-1.1", "sil", "(?:sil )?open font licen[cs]e(?: version)?(?: 1 1)?"),
+    ("ofl-1.1", "font", "(?:sil )?open font licen[cs]e(?: version)?(?: 1 1)?"),
     ("unlicense", "unlicense", "unlicense"),
     ("wtfpl", "wtfpl", "wtfpl"),
     ("zlib", "zlib", "zlib(?: libpng)?"),
@@ -83,8 +83,6 @@ FORMS = [
 _PHRASE_SCORE = 0.9
 
 _SEPARATE = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c > 127 else 32 for c in range(256))
-#: Every rule and phrase needs one of these.
-_ANY = [b"licen", b"cc"]
 
 
 def _whole(pattern: str) -> re.Pattern[bytes]:
@@ -96,6 +94,10 @@ RULES = [(rank, needs.encode(), keyword.encode(), _whole(form.format(name=name))
          for rank, (needs, form, score) in enumerate(FORMS) for label, keyword, name in NAMES]
 
 
+#: Every rule and phrase needs one of these.
+_ANY = sorted({needs for _, needs, *_ in RULES} | {phrase for phrase, *_ in _BASE})
+
+
 def detections(joined: bytes) -> list[tuple[int, int, str, float]]:
     """Notices in a text of joined words as (start, end, label, score), after suppression."""
     found = [(m.start(), m.end(), rank, label, score) for rank, needs, keyword, rule, label, score in RULES

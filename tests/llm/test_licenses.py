@@ -44,5 +44,12 @@ def test_contained_detections_give_way():
     assert len(RULES) > 200
 
 
+def test_notices_without_the_word_licence(spark):
+    notices = {"Released under GPL 3.": "gpl-3", "Distributed under the MPL 2.0": "mpl-2", "available under Creative Commons Attribution 4.0": "cc-by",
+               "SPDX-License-Identifier: Open Font License": "ofl-1.1", "under the Open Font License 1.1 license": "ofl-1.1", "a plain text": None}
+    docs = spark.createDataFrame(list(enumerate(notices)), "doc_id long, text string")
+    assert {r.doc_id: r.all_labels for r in scan_licenses(docs).collect()} == {i: [x] if x else [] for i, x in enumerate(notices.values())}
+
+
 def test_empty_table(spark):
     assert scan_licenses(spark.createDataFrame([], "doc_id long, text string")).collect() == []
