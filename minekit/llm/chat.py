@@ -12,12 +12,20 @@ Everything runs as Spark SQL functions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 OPEN, CLOSE = "### ", "</turn>"
 _ANY = f"(?:{OPEN}|{CLOSE})"
-_FREE = r"(?<!\\)"  # not escaped; also the start of a run of backslashes
+_FREE = r"(?<!\\)"  # the start of a run of backslashes, or of a marker without any
+
+
+def _unescaped(marker: str) -> str:
+    """Pattern for a marker without a backslash; it begins with the plain marker, which makes the search fast."""
+    return rf"{marker}(?<!\\{marker})"
+
 
 #: Roles whose texts a model learns to write.
 LEARNED = ("assistant",)
@@ -30,28 +38,40 @@ def escape(text: Column) -> Column:
 
 def unescape(text: Column) -> Column:
     """One backslash less before every marker that has any."""
-    return F.regexp_replace(text, rf"{_FREE}\\(\\*+{_ANY})", "$1")
+    return F.when(F.contains(text, F.lit("\\")), F.regexp_replace(text, rf"{_FREE}\\(\\*+{_ANY})", "$1")).otherwise(text)
 
 
 def _rest(text: Column, start: Column | int) -> Column:
     return F.substring(text, start, F.length(text))
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with `value` computed only once."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _turn(part: Column) -> Column:
+    """The (role, text) of what follows an opening marker; null if it does not follow the grammar."""
+    colon = F.instr(part, ": ")
+    role = F.try_url_decode(F.substring(part, F.lit(1), colon - 1))
+    body = F.split(_rest(part, colon + 2), _unescaped(CLOSE))
+
+    def turn(body: Column) -> Column:
+        inside = F.get(body, F.lit(0))
+        whole = (F.size(body) == 2) & (F.get(body, F.lit(1)) == "\n") & inside.endswith("\n")
+        return F.when(whole, unescape(F.substring(inside, F.lit(1), F.length(inside) - 1)))
+
+    both = _with(F.struct(role.alias("role"), _with(body, turn).alias("text")), lambda t: F.when(t["role"].isNotNull() & t["text"].isNotNull(), t))
+    return F.when(colon > 0, both)
+
+
 def parse(formatted: Column) -> Column:
     """The turns of a formatted text as an array of (role, text); null if it does not follow the grammar."""
-    parts = F.split(formatted, _FREE + OPEN)
 
-    def turn(part: Column) -> Column:
-        colon = F.instr(part, ": ")
-        body = F.split(_rest(part, colon + 2), _FREE + CLOSE)
-        inside = F.get(body, F.lit(0))
-        role = F.try_url_decode(F.substring(part, F.lit(1), colon - 1))
-        whole = (colon > 0) & (F.size(body) == 2) & (F.get(body, F.lit(1)) == "\n") & inside.endswith("\n") & role.isNotNull()
-        text = unescape(F.substring(inside, F.lit(1), F.length(inside) - 1))
-        return F.when(whole, F.struct(role.alias("role"), text.alias("text")))
+    def turns(parts: Column) -> Column:
+        return F.when(F.get(parts, F.lit(0)) == "", F.transform(F.slice(parts, F.lit(2), F.size(parts)), _turn))
 
-    turns = F.transform(F.slice(parts, F.lit(2), F.size(parts)), turn)
-    return F.when((F.get(parts, F.lit(0)) == "") & ~F.exists(turns, lambda t: t.isNull()), turns)
+    return _with(_with(F.split(formatted, _unescaped(OPEN)), turns), lambda found: F.when(~F.exists(found, lambda t: t.isNull()), found))
 
 
 def _written(role: Column, text: Column) -> tuple[Column, Column, Column]:
