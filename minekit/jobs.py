@@ -1,81 +1,21 @@
-"""Every job by name, each a function of (spark, data_dir) returning a DataFrame."""
+"""Every job by name: the public functions of (spark, data_dir) in the job modules, which return a DataFrame."""
 
 from __future__ import annotations
 
+from inspect import isfunction, signature
+
 from minekit.plans import approx, corpus, graph, incremental, requests, spam
 from minekit.streaming import corpus as corpus_stream
 from minekit.streaming import graph as graph_stream
 from minekit.streaming import requests as requests_stream
 from minekit.streaming import spam as spam_stream
 
-JOBS = {
-    "read_corpus_lines": corpus.read_corpus_lines,
-    "tokenize_lines": corpus.tokenize_corpus,
-    "corpus_line_count": corpus.corpus_line_count,
-    "token_counts": corpus.corpus_token_counts,
-    "token_line_probabilities": corpus.corpus_token_line_probabilities,
-    "corpus_distinct_tokens": corpus.corpus_distinct_tokens,
-    "corpus_distinct_pairs": corpus.corpus_distinct_pairs,
-    "corpus_top_tokens": corpus.corpus_top_tokens,
-    "pair_position_counts": corpus.corpus_pair_position_counts,
-    "cooccurrence_counts": corpus.corpus_cooccurrence_counts,
-    "corpus_pmi": corpus.corpus_pmi,
-    "pmi_ranked": corpus.corpus_pmi_ranked,
-    "corpus_summary": corpus.corpus_summary,
-    "corpus_pmi_by_play": corpus.corpus_pmi_by_play,
-    "corpus_pmi_incremental": incremental.corpus_pmi_incremental,
-    "approx_distinct_tokens": approx.approx_distinct_tokens,
-    "approx_distinct_pairs": approx.approx_distinct_pairs,
-    "approx_top_tokens": approx.approx_top_tokens,
-    "approx_cooccurrence_counts": approx.approx_cooccurrence_counts,
-    "approx_pmi": approx.approx_pmi,
-    "word_request_validation": requests.word_request_validation,
-    "word_pair_lookup": requests.word_pair_lookup,
-    "word_top_partners": requests.word_top_partners,
-    "word_top_partners_by_pmi": requests.word_top_partners_by_pmi,
-    "answer_word_requests": requests.answer_word_requests,
-    "read_adjacency": graph.read_adjacency,
-    "graph_size": graph.graph_size,
-    "graph_summary": graph.graph_summary,
-    "out_degrees": graph.out_degrees,
-    "in_degrees": graph.in_degrees,
-    "out_degree_histogram": graph.out_degree_histogram,
-    "in_degree_histogram": graph.in_degree_histogram,
-    "node_degrees": graph.node_degrees,
-    "top_in_degree_nodes": graph.top_in_degree_nodes,
-    "graph_leak_report": graph.graph_leak_report,
-    "degree_quantiles_approx": graph.degree_quantiles_approx,
-    "ppr_ranks": graph.ppr_ranks,
-    "ppr_top": graph.ppr_top,
-    "rank_delta": graph.rank_delta,
-    "ppr_converged": graph.ppr_converged,
-    "ppr_converged_sweep": graph.ppr_converged_sweep,
-    "ppr_mass_by_iteration": graph.ppr_mass_by_iteration,
-    "ppr_multi_source": graph.ppr_multi_source,
-    "ppr_converged_resumable": graph.ppr_converged_resumable,
-    "ppr_approx": graph.ppr_approx,
-    "read_instances": spam.read_instances,
-    "read_model": spam.read_model,
-    "write_model": spam.write_model,
-    "write_predictions": spam.write_predictions,
-    "score_instances": spam.score_instances,
-    "seeded_shuffle": spam.seeded_shuffle,
-    "spam_train_model": spam.spam_train_model,
-    "spam_train_per_collection": spam.spam_train_per_collection,
-    "spam_train_sharded": spam.spam_train_sharded,
-    "spam_train_shuffled": spam.spam_train_shuffled,
-    "spam_train_resume": spam.spam_train_resume,
-    "spam_train_restartable": spam.spam_train_restartable,
-    "spam_classify": spam.spam_classify,
-    "spam_evaluate": spam.spam_evaluate,
-    "spam_evaluate_approx": spam.spam_evaluate_approx,
-    "spam_train_and_evaluate": spam.spam_train_and_evaluate,
-    "spam_evaluate_per_collection": spam.spam_evaluate_per_collection,
-    "token_counts_stream": corpus_stream.token_counts_stream,
-    "corpus_pmi_stream": corpus_stream.corpus_pmi_stream,
-    "word_pair_lookup_stream": requests_stream.word_pair_lookup_stream,
-    "word_top_partners_stream": requests_stream.word_top_partners_stream,
-    "out_degree_histogram_stream": graph_stream.out_degree_histogram_stream,
-    "spam_classify_stream": spam_stream.spam_classify_stream,
-    "spam_train_online_stream": spam_stream.spam_train_online_stream,
-}
+_MODULES = (corpus, incremental, approx, requests, graph, spam, corpus_stream, requests_stream, graph_stream, spam_stream)
+
+
+def _is_job(name: str, value: object, module: object) -> bool:
+    own = isfunction(value) and value.__module__ == module.__name__ and not name.startswith("_")
+    return own and list(signature(value).parameters)[:2] == ["spark", "data_dir"]
+
+
+JOBS = {name: value for module in _MODULES for name, value in vars(module).items() if _is_job(name, value, module)}

@@ -140,9 +140,9 @@ def top_ranks(ranks: DataFrame, k: int = 10, by: list[str] | None = None) -> Dat
     """rank_pos, node, rank of the ``k`` highest ranks (ties by node), per ``by`` group if given."""
     from pyspark.sql import Window
 
-    # Ranks equal to 10 significant digits are ties: summation order leaves noise
+    # Ranks equal to 12 significant digits are ties: summation order leaves noise
     # below that, however small the ranks, and exact ties must fall back to the node id.
-    order_cols = [F.format_string("%.9e", "rank").cast("double").desc(), F.asc("node")]
+    order_cols = [F.format_string("%.11e", "rank").cast("double").desc(), F.asc("node")]
     if by:
         w = Window.partitionBy(*by).orderBy(*order_cols)
         ranked = ranks.withColumn("rank_pos", F.row_number().over(w)).filter(F.col("rank_pos") <= k)
@@ -167,6 +167,33 @@ def multi_source_ppr(graph: DataFrame, sources: DataFrame, iterations: int = 3,
     return ranks
 
 
+def multi_source_converged(graph: DataFrame, sources: DataFrame, alpha: float = 0.5, tolerance: float | None = None,
+                           max_iterations: int = MAX_ITERATIONS) -> DataFrame:
+    """source, node, rank, iterations: the converged vector of every source in ``sources`` that is a node.
+
+    All sources advance together. One whose largest change falls below ``tolerance``
+    (default 0.5 / nodes) leaves with its vector, so later iterations carry only the others.
+    """
+    graph = prepare_graph(graph)
+    if tolerance is None:
+        tolerance = 0.5 / max(1, graph.count())
+    ranks = cut_lineage(multi_source_ppr(graph, sources, 0))
+    finished = ranks.limit(0).withColumn("iterations", F.lit(0))
+    for done in range(1, max_iterations + 1):
+        if ranks.isEmpty():
+            return finished
+        new = cut_lineage(multi_source_step(ranks, graph, alpha))
+        old = ranks.withColumnRenamed("rank", "old")
+        change = F.abs(F.coalesce("rank", F.lit(0.0)) - F.coalesce("old", F.lit(0.0)))
+        still = new.join(old, ["source", "node"], "full").groupBy("source").agg(F.max(change).alias("delta")).where(F.col("delta") >= tolerance)
+        still = cut_lineage(still.select("source"))
+        finished = finished.union(new.join(still, "source", "left_anti").withColumn("iterations", F.lit(done)))
+        ranks = cut_lineage(new.join(still, "source", "left_semi"))
+    if ranks.isEmpty():
+        return finished
+    raise RuntimeError(f"no convergence within {max_iterations} iterations")
+
+
 def ppr_truncated(graph: DataFrame, source: int, alpha: float = 0.5, epsilon: float = 1e-6,
                   tolerance: float | None = None, max_iterations: int = MAX_ITERATIONS) -> tuple[DataFrame, int]:
     """Approximate converged PPR with a push threshold.

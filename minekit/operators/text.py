@@ -17,7 +17,7 @@ it down:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from minekit.functions.text import distinct_sorted_tokens, tokenize
@@ -453,3 +453,21 @@ def pmi_by_group(lines: DataFrame, group: str, threshold: int) -> DataFrame:
     return mirror_pairs(
         one_way, ["pmi", "cooc_count", group], swap={"token1_count": "token2_count", "token2_count": "token1_count"}
     ).select(group, "token1", "token2", "pmi", "cooc_count", "token1_count", "token2_count")
+
+
+def next_words(lines: DataFrame, k: int = 5) -> DataFrame:
+    """token, rank, follower, follow_count, probability: the ``k`` words that most often come right after each word.
+
+    Every place counts, whatever separates the two words. A probability is the share of
+    the places where any word follows. Counts are summed up before they are shuffled, and a word
+    passes at most ``k`` followers per task to the final ranking.
+    """
+    tokens = line_tokens(lines).where(F.size("tokens") > 1)
+    places = F.arrays_zip(
+        F.slice("tokens", F.lit(1), F.size("tokens") - 1).alias("token"), F.slice("tokens", F.lit(2), F.size("tokens") - 1).alias("follower")
+    )
+    counts = cut_lineage(tokens.select(F.inline(places)).toDF("token", "follower").groupBy("token", "follower").agg(F.count(F.lit(1)).alias("follow_count")))
+    totals = counts.groupBy("token").agg(F.sum("follow_count").alias("_followed"))
+    order = Window.partitionBy("token").orderBy(F.desc("follow_count"), F.asc("follower"))
+    top = counts.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
+    return top.join(totals, "token").select("token", "rank", "follower", "follow_count", (F.col("follow_count") / F.col("_followed")).alias("probability"))

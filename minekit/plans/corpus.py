@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from minekit.operators import text as ops
 from minekit.runtime import job_dir
 from minekit.sources.corpus import CORPUS_COLUMNS, read_corpus
+from minekit.sources.word_index import WordIndex
 
 PMI_THRESHOLD = 50
 TOP_TOKENS = 50
@@ -101,6 +102,18 @@ def corpus_pmi_by_play(spark: SparkSession, data_dir: str, threshold: int = 20)
     return ops.pmi_by_group(lines, "play_id", threshold)
 
 
+def next_word_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The five words most likely to follow each word of the corpus, written as a table for later lookups."""
+    path = job_dir(spark, "next_word_table", data_dir, out_dir) + "/table"
+    ops.next_words(read_corpus(spark, data_dir)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def word_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """token, line_id, occurrences, first_position: the lines of every word, stored for lookups by word."""
+    return WordIndex.write(read_corpus(spark, data_dir), job_dir(spark, "word_index", data_dir, out_dir)).table()
+
+
 def corpus_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row: lines, empty_lines, token_occurrences, distinct_tokens, distinct_pairs."""
     return ops.corpus_profile(read_corpus(spark, data_dir))
@@ -229,3 +242,16 @@ JOIN pvocab v1 ON v1.play_id = c.play_id AND v1.token = c.token1
 JOIN pvocab v2 ON v2.play_id = c.play_id AND v2.token = c.token2
 JOIN psize s ON s.play_id = c.play_id
 """
+
+NEXT_WORD_TABLE_SQL = "WITH" + CORPUS_TOKENS_SQL + """,
+places AS (SELECT unnest(tokens[:-2]) AS token, unnest(tokens[2:]) AS follower FROM toks WHERE len(tokens) > 1),
+counts AS (SELECT token, follower, count(*)::BIGINT AS follow_count FROM places GROUP BY token, follower)
+SELECT token, (row_number() OVER (PARTITION BY token ORDER BY follow_count DESC, follower))::INT AS rank, follower, follow_count,
+       follow_count / sum(follow_count) OVER (PARTITION BY token) AS probability
+FROM counts QUALIFY rank <= 5
+"""
+
+WORD_INDEX_SQL = "WITH" + CORPUS_TOKENS_SQL + """,
+places AS (SELECT line_id, unnest(tokens) AS token, generate_subscripts(tokens, 1) - 1 AS position FROM toks)
+SELECT token, line_id, count(*)::BIGINT AS occurrences, min(position)::INT AS first_position FROM places GROUP BY token, line_id
+"""

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from minekit.operators import graph as g
-from minekit.operators import ppr
+from minekit.operators import ppr, structure
 from minekit.runtime import content_tag, cut_lineage, job_dir, read_table, try_read_parquet
 from minekit.sources.adjacency import read_graph, read_malformed
 
@@ -165,6 +165,29 @@ def ppr_multi_source(spark: SparkSession, data_dir: str, sources=HUB_SOURCES,
     return ppr.top_ranks(ranks, 10, by=["source"]).select("source", "rank_pos", "node", "rank")
 
 
+def ppr_converged_multi_source(spark: SparkSession, data_dir: str, sources=HUB_SOURCES, alpha: float = JUMP) -> DataFrame:
+    """source, rank_pos, node, rank, iterations: top ten per source, each source stopping at its own iteration."""
+    src = spark.createDataFrame([(int(s),) for s in sources], "source bigint")
+    ranks = cut_lineage(ppr.multi_source_converged(read_graph(spark, data_dir), src, alpha))
+    runs = ranks.select("source", F.col("iterations").cast("int").alias("iterations")).distinct()
+    return ppr.top_ranks(ranks, 10, by=["source"]).join(runs, "source")
+
+
+def peer_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """node, neighbours, triangles, clustering: how tightly the neighbourhood of every id is knit."""
+    return structure.triangles(read_graph(spark, data_dir))
+
+
+def peer_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """node, component, component_size: which ids hang together, edge direction ignored."""
+    return structure.components(read_graph(spark, data_dir))
+
+
+def peer_reach_by_hops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """hops, reached_pairs_estimate: how much of the graph a search reaches within 0 to 7 hops."""
+    return structure.reach_by_hops(read_graph(spark, data_dir))
+
+
 def ppr_converged_resumable(spark: SparkSession, data_dir: str, source: int = SOURCE, alpha: float = JUMP,
                             out_dir: str | None = None, stop_after: int | None = None) -> DataFrame:
     """node, rank, iterations of the converged vector, saving every iteration.
@@ -384,3 +407,17 @@ ranked AS (
 )
 SELECT source, rank_pos::INT AS rank_pos, node, rank FROM ranked WHERE rank_pos <= 10
 """
+
+PEER_TRIANGLES_SQL = "WITH" + GRAPH_SQL + """,
+ids AS (SELECT node FROM graph UNION SELECT dst FROM edges),
+pairs AS (SELECT src AS a, dst AS b FROM edges WHERE src <> dst UNION SELECT dst, src FROM edges WHERE src <> dst),
+k AS (SELECT a AS node, count(*)::BIGINT AS neighbours FROM pairs GROUP BY a),
+t AS (
+  SELECT x.a AS node, count(*)::BIGINT AS triangles
+  FROM pairs x JOIN pairs y ON y.a = x.b JOIN pairs z ON z.a = x.a AND z.b = y.b
+  WHERE x.b < y.b GROUP BY x.a
+)
+SELECT node, coalesce(neighbours, 0)::BIGINT AS neighbours, coalesce(triangles, 0)::BIGINT AS triangles,
+       CASE WHEN neighbours >= 2 THEN 2.0::DOUBLE * coalesce(triangles, 0) / (neighbours * (neighbours - 1)) END AS clustering
+FROM ids LEFT JOIN k USING (node) LEFT JOIN t USING (node)
+"""

@@ -247,6 +247,11 @@ def spam_evaluate_approx(spark: SparkSession, data_dir: str, bins: int = 10_000)
     return spark.createDataFrame([(value,)], "one_minus_roca_pct_estimate double")
 
 
+def spam_threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """threshold, spam_caught, ham_lost and their rates: what every possible threshold of the saved model would do to the test set."""
+    return evaluation.threshold_curve(_classify_saved(spark, data_dir))
+
+
 def spam_train_and_evaluate(spark: SparkSession, data_dir: str, collection: str = COLLECTION,
                             delta: float = sgd.DELTA, out_dir: str | None = None) -> DataFrame:
     """One row: model_features, test_rows, predicted_spam, one_minus_roca_pct.

@@ -2,9 +2,9 @@
 
 Requests are de-duplicated by ``request_id`` in streaming state (a redelivered
 request is answered once; late rows, with an earlier ``asked_at``, are
-answered too). The corpus is split into words once per run. Each micro-batch is answered
-from these stored words and written under its batch id, so a replayed batch
-replaces its own answers.
+answered too). Every run first stores the words of the corpus, for pair requests as an index, of which
+a micro-batch reads only the partitions of its own words. Its answers are written under its batch id, so a
+replayed batch replaces its own answers.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from minekit.plans import requests as request_plans
 from minekit.runtime import cut_lineage, job_dir
 from minekit.sources.corpus import read_corpus
 from minekit.sources.requests import classify_requests, pair_requests, partner_requests
+from minekit.sources.word_index import WordIndex
 from minekit.streaming.common import run_until_caught_up, stream_table
 
 
@@ -29,11 +30,13 @@ def word_pair_lookup_stream(spark: SparkSession, data_dir: str, out_dir: str | N
                             max_batches: int | None = None) -> DataFrame:
     """request_id, asked_at, token1, token2, cooc_count, lift, pmi for every two-word request received."""
     base = job_dir(spark, "word_pair_lookup_stream", data_dir, out_dir)
-    words = cut_lineage(lookups.corpus_words(read_corpus(spark, data_dir)))
+    index = WordIndex.write(read_corpus(spark, data_dir), base + "/index")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         batch = cut_lineage(batch)
-        answers = lookups.pair_lookup(words, pair_requests(batch))
+        pairs = pair_requests(batch)
+        words = index.words(pairs.select(F.explode(F.array("token1", "token2")).alias("token")))
+        answers = lookups.pair_lookup(words, pairs, index.lines)
         out = answers.join(batch.select("request_id", "asked_at"), "request_id")
         out.select("request_id", "asked_at", "token1", "token2", "cooc_count", "lift", "pmi").write.mode(
             "overwrite"

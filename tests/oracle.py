@@ -6,7 +6,7 @@ import os
 
 import duckdb
 
-TABLES = ["play_lines", "word_requests", "peer_adjacency", "spam_train", "spam_test", "model_lines"]
+TABLES = ["play_lines", "word_requests", "request_arrivals", "peer_adjacency", "spam_train", "spam_test", "model_lines"]
 
 
 def duck(data_dir, sql):
