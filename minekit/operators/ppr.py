@@ -54,7 +54,8 @@ def start_vector(graph: DataFrame, source: int) -> DataFrame:
     return spark.range(1).select(F.lit(source).cast("bigint").alias("node"), F.lit(1.0).alias("rank"))
 
 
-def _messages(ranked: DataFrame, alpha: float, keys: list[str], source_col) -> DataFrame:
+def messages(ranked: DataFrame, alpha: float, keys: list[str], source_col) -> DataFrame:
+    """keys, node, mass: what nodes with their rank, neighbors and degree send to others and back to the source."""
     targets = F.concat(F.col("neighbors"), F.array(source_col.cast("bigint")))
     sent = ranked.select(*keys, "rank", "degree", F.posexplode(targets).alias("_pos", "_target"))
     mass = (
@@ -67,14 +68,14 @@ def _messages(ranked: DataFrame, alpha: float, keys: list[str], source_col) -> D
 
 def ppr_step(ranks: DataFrame, graph: DataFrame, source: int, alpha: float) -> DataFrame:
     """One iteration: node, rank."""
-    msgs = _messages(ranks.join(graph, "node"), alpha, [], F.lit(source))
+    msgs = messages(ranks.join(graph, "node"), alpha, [], F.lit(source))
     return msgs.groupBy("node").agg(F.sum("mass").alias("rank"))
 
 
 def multi_source_step(ranks: DataFrame, graph: DataFrame, alpha: float) -> DataFrame:
     """One iteration for many sources at once: ranks and result are ``source, node, rank``."""
     joined = ranks.join(graph, "node")
-    msgs = _messages(joined, alpha, ["source"], F.col("source"))
+    msgs = messages(joined, alpha, ["source"], F.col("source"))
     return msgs.groupBy("source", "node").agg(F.sum("mass").alias("rank"))
 
 
@@ -216,7 +217,7 @@ def ppr_truncated(graph: DataFrame, source: int, alpha: float = 0.5, epsilon: fl
         pushed = joined.withColumn(
             "degree", F.when((F.col("degree") > 0) & (share >= epsilon), F.col("degree")).otherwise(F.lit(0))
         ).withColumn("neighbors", F.when(F.col("degree") > 0, F.col("neighbors")).otherwise(F.array().cast("array<bigint>")))
-        msgs = _messages(pushed, alpha, [], F.lit(source))
+        msgs = messages(pushed, alpha, [], F.lit(source))
         new = cut_lineage(msgs.groupBy("node").agg(F.sum("mass").alias("rank")))
         delta = rank_delta(ranks, new).first()["delta"]
         ranks, done = new, done + 1

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from minekit.operators import graph as g
-from minekit.operators import ppr, structure
+from minekit.operators import nearest, ppr, structure
 from minekit.runtime import content_tag, cut_lineage, job_dir, read_table, try_read_parquet
 from minekit.sources.adjacency import read_graph, read_malformed
 
@@ -173,6 +173,11 @@ def ppr_converged_multi_source(spark: SparkSession, data_dir: str, sources=HUB_S
     return ppr.top_ranks(ranks, 10, by=["source"]).join(runs, "source")
 
 
+def ppr_nearest_peers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """source, rank_pos, node, rank_estimate: the ten ids closest to every node, each rank within 0.005 of the exact one."""
+    return nearest.nearest(read_graph(spark, data_dir))
+
+
 def peer_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
     """node, neighbours, triangles, clustering: how tightly the neighbourhood of every id is knit."""
     return structure.triangles(read_graph(spark, data_dir))

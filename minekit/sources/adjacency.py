@@ -50,12 +50,13 @@ def parse_adjacency(raw: DataFrame) -> DataFrame:
     identical lines and concatenating a node's lines both reuse that
     partitioning, so the whole parse costs one shuffle.
     """
-    ids = F.transform("fields", lambda f: f.cast("bigint"))
+    # A filter on the graph may be evaluated before that on valid lines, so no field may fail here.
+    ids = F.transform("fields", lambda f: f.try_cast("bigint"))
     lines = (
         split_adjacency(raw)
         .filter(F.col("valid"))
         .select("line_id", ids.alias("ids"))
-        .withColumn("node", F.col("ids")[0])
+        .withColumn("node", F.get("ids", F.lit(0)))
         .repartition("node")
     )
     distinct_lines = lines.groupBy("node", "ids").agg(F.min("line_id").alias("first_line"))
