@@ -129,9 +129,9 @@ _FOUND_NAMES = [x.split()[0] for x in _FOUND.split(", ")]
 
 def _scan(text: bytes) -> tuple:
     words = text.split()
-    if not any(x in text for x in _ANY):
+    joined = b" ".join(words)  # phrases may stand in the text with anything between their words
+    if not any(x in joined for x in _ANY):
         return len(words), 0, None, None, [], [], 0.0
-    joined = b" ".join(words)
     places = [(m.start(), label) for phrase, rule, label in _BASE if phrase in joined for m in rule.finditer(joined)]
     notices = detections(joined)
     base = sorted({label for _, label in places})

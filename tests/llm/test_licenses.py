@@ -17,8 +17,11 @@ def search(text):
 def test_phrases_equal_a_word_search(spark):
     rng = random.Random(4)
     parts = ["under the MIT License", "Apache License, Version 2", "Apache License, Version 2.0", "cc-by-nc", "CC BY NC", "under", "the", "mit", "é", "cc", "by", "x1", "license"]
-    texts = [None, "", "...", " cc by nc ", "cc by nc cc by nc", "under the mit licenses", "cc by " * 9000 + "nc"]
+    texts = [None, "", "...", " cc by nc ", "cc by nc cc by nc", "under the mit licenses", "cc by " * 9000 + "nc", "CC (BY) NC", "cc by  nc"]
     texts += [rng.choice([" ", "\n", "-", " _"]).join(rng.choices(parts, k=rng.randint(1, 30))) for _ in range(150)]
+    for _ in range(150):  # any separators, and only words of the phrases, so that most texts hold nothing else
+        words = " ".join(rng.choices(list(PHRASES), k=rng.randint(1, 2))).split()
+        texts.append("".join(w + rng.choice([" ", "  ", " (", ") ", "\t", "/", "...\n"]) for w in words))
     docs = spark.createDataFrame([(i, t, "clash") for i, t in enumerate(texts)] * 2, "doc_id long, text string, id string")
     rows = scan_licenses(docs).collect()
     assert len(rows) == 2 * len(texts)
