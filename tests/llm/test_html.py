@@ -10,6 +10,9 @@ import pytest
 from minekit.llm import html
 from minekit.llm.labelled_pages import labelled_pages
 
+# Made-up text of an article.
+LONG = "The river rose again in the night, and by the morning the lower fields had gone under water."
+
 
 @pytest.fixture(scope="module")
 def model():
@@ -52,6 +55,14 @@ def test_articles_of_real_pages(spark, data_root):
     (None, ""), ("", ""), (" \n", ""), ("<script>x</script>", ""),
     ("<article><p>a <b>b</b>c<br>d\n e</p>&amp;&lt;p&gt;<div class='ad'>buy</div><p>f", "a bc d e\n&<p>\nf"),
     ("<main><h1>T</h1><p>one</p><section class='comments'><p>nice</p></section></main><footer>c</footer>", "T\none"),
+    (f"<body><div><p>{LONG}</p></div></body>", LONG),
+    (f"<div><div><p>{LONG}</p><p>{LONG}</p></div></div>", f"{LONG}\n{LONG}"),
+    (f'<div class=page><div class=wrap><nav><a href=/>Home</a></nav><h1>Title</h1><p>{LONG}</p><div class=footer>c</div></div></div>', f"Title\n{LONG}"),
+    (f"<article><div><div>{LONG}", LONG),
+    (f"<table><tr><td><a href=/a>Home</a> <a href=/b>News</a></td><td><h1>Title</h1><p>{LONG}</p></td></tr></table>", f"Title\n{LONG}"),
+    (f"<body><ul><li><a href=/>Home</a></li></ul><div><h1>Title</h1><p>{LONG}</p><p>Short one.</p></div></body>", f"Title\n{LONG}\nShort one."),
+    (f"<article><p>{LONG} <span class=ad>Buy <b>now</b></span>and <span class=term>then</span>.</p></article>", f"{LONG} and then."),
+    ("<article><p>a<b>b<i>c</b>d</i> <span class=x>e</span> <a class=y>f</a>g", "abcd e fg"),
     ("<body><div id=cookie-notice>ok?</div><form>Name <input></form><aside>more</aside><article>Text</article>", "Text"),
 ])
 def test_odd_pages(model, page, text):
@@ -59,7 +70,7 @@ def test_odd_pages(model, page, text):
 
 
 def test_deep_and_empty_tables(spark, model):
-    assert html.main_text("<article>" + "<div>" * 20_000 + "deep", model) in ("deep", "")
+    assert html.main_text("<article>" + "<div>" * 20_000 + "deep", model) == "deep"
     docs = spark.createDataFrame([(1, None, "clash")], "page_id long, html string, text string")
     assert [tuple(r) for r in html.extract_text(docs).collect()] == [(1, "")]
     assert html.extract_text(docs.limit(0)).collect() == []
