@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from minekit.llm.storage import stored_together
+from minekit.llm.storage import stored, stored_together
 from minekit.llm.words import Words, mix, slices, words_of
 from minekit.runtime import read_table
 
@@ -39,6 +39,8 @@ COSINE = 0.2
 #: Share of an item's weighted words found in order that proves it, alone or with most of the answer's.
 SURE, LIKELY, ANSWER = 0.75, 0.5, 0.75
 _MATRIX_ROWS = 256
+#: Bytes of terms that a task works on at a time.
+SLICE = 1 << 20
 #: Items times their words in a block of the benchmark, at most; matrices of that size go to every task.
 BLOCK_CELLS = 1 << 24
 
@@ -112,14 +114,35 @@ class Halves:
     doc: np.ndarray
 
 
-def _halves(words: Words, numbers: np.ndarray) -> Halves:
-    counts = words.counts()
+def _passages(known: Benchmark):
+    """Per document its number of words, and the terms of each half passage, so that texts are split into words only once."""
+
+    def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, "text"):
+            words = _bare(part["text"])
+            numbers = known.numbers(words)
+            counts = words.counts()
+            each = -(-counts // HALF)
+            first = np.append(0, np.cumsum(each))
+            place = np.arange(len(numbers)) - np.repeat(words.first[:-1], counts)
+            found = numbers >= 0
+            filled = np.bincount((np.repeat(first[:-1], counts) + place // HALF)[found], minlength=int(first[-1])).astype(np.uint8)
+            terms = np.split(numbers[found].astype(np.int32), np.cumsum(np.bincount(words.documents()[found], minlength=len(counts)))[:-1])
+            columns = [[x.tobytes() for x in np.split(filled, first[1:-1])], [x.tobytes() for x in terms]]
+            yield pa.RecordBatch.from_arrays([part["id"], pa.array(counts), *[pa.array(x, pa.binary()) for x in columns]], names=["id", "words", "filled", "terms"])
+
+    return numbered
+
+
+def _halves(part: pa.RecordBatch) -> Halves:
+    counts = part["words"].to_numpy()
     each = -(-counts // HALF)
-    begin = np.cumsum(each) - each
-    place = np.arange(len(numbers)) - np.repeat(words.first[:-1], counts)
-    half = np.repeat(begin, counts) + place // HALF
-    known = numbers >= 0
-    return Halves(half[known], numbers[known], int(each.sum()), np.bincount(half, minlength=int(each.sum())), np.repeat(np.arange(len(counts)), each))
+    filled = np.frombuffer(b"".join(part["filled"].to_pylist()), dtype=np.uint8)
+    size = np.full(len(filled), HALF)
+    last = np.cumsum(each)[each > 0] - 1
+    size[last] = counts[each > 0] - HALF * (each[each > 0] - 1)
+    term = np.frombuffer(b"".join(part["terms"].to_pylist()), dtype=np.int32)
+    return Halves(np.repeat(np.arange(len(filled)), filled), term, len(filled), size, np.repeat(np.arange(len(counts)), each))
 
 
 def _row_sums(rows: np.ndarray, at: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -138,21 +161,20 @@ def _row_sums(rows: np.ndarray, at: np.ndarray, first: np.ndarray) -> np.ndarray
     return out
 
 
-def _frequencies(docs: DataFrame, benchmark: Benchmark) -> tuple[np.ndarray, int]:
+def _frequencies(passages: DataFrame, benchmark: Benchmark) -> tuple[np.ndarray, int]:
     """In how many half passages each term occurs, and their total."""
     size = len(benchmark.terms)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, seen = 0, np.zeros(size, dtype=np.int64)
-        for part in slices(batches, "text"):
-            words = _bare(part["text"])
-            halves = _halves(words, benchmark.numbers(words))
+        for part in slices(batches, "terms", SLICE):
+            halves = _halves(part)
             seen += np.bincount(np.unique(halves.half * size + halves.term) % size, minlength=size)
             total += halves.number
         some = np.flatnonzero(seen)
         yield pa.RecordBatch.from_arrays([pa.array(np.append(some, -1)), pa.array(np.append(seen[some], total))], names=["term", "n"])
 
-    found = dict(docs.select("text").mapInArrow(counted, "term long, n long").groupBy("term").agg(F.sum("n")).collect())
+    found = dict(passages.mapInArrow(counted, "term long, n long").groupBy("term").agg(F.sum("n")).collect())
     return np.array([found.get(i, 0) for i in range(size)], dtype=np.int64), found.get(-1, 0)
 
 
@@ -171,7 +193,7 @@ def _weights(known: Benchmark, seen: np.ndarray, total: int) -> np.ndarray:
     return np.where(kept, np.log((total + 1) / (seen + 1)) + 0.1, 0).astype(np.float32)
 
 
-def _directions(docs: DataFrame, benchmark: Benchmark, weights: np.ndarray) -> np.ndarray:
+def _directions(passages: DataFrame, weights: np.ndarray) -> np.ndarray:
     """Orthonormal basis (terms by rank) of the space that holds most of the passages' vectors.
 
     One pass multiplies random directions by the passages' matrix and its transpose.
@@ -182,9 +204,8 @@ def _directions(docs: DataFrame, benchmark: Benchmark, weights: np.ndarray) -> n
 
     def multiplied(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((size, rank), dtype=np.float32)
-        for part in slices(batches, "text"):
-            words = _bare(part["text"])
-            halves = _halves(words, benchmark.numbers(words))
+        for part in slices(batches, "terms", SLICE):
+            halves = _halves(part)
             some = weights[halves.term] > 0
             half, term = halves.half[some], halves.term[some]
             if len(half):
@@ -203,7 +224,7 @@ def _directions(docs: DataFrame, benchmark: Benchmark, weights: np.ndarray) -> n
         total = np.sum([np.frombuffer(x, dtype=np.float32) for x in rows["row"].to_pylist()], axis=0, dtype=np.float32)
         return pa.table({"term": rows["term"][:1], "row": pa.array([total.tobytes()], pa.binary())})
 
-    sums = docs.select("text").mapInArrow(multiplied, "term long, row binary").groupBy("term").applyInArrow(lambda rows: summed(rows), "term long, row binary")
+    sums = passages.mapInArrow(multiplied, "term long, row binary").groupBy("term").applyInArrow(lambda rows: summed(rows), "term long, row binary")
     product = np.zeros((size, rank))
     for row in sums.collect():  # benchmark words by rank
         product[row.term] = np.frombuffer(row.row, dtype=np.float32)
@@ -240,9 +261,11 @@ def leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text
 
 def _leaks_of(rows: DataFrame, known: Benchmark) -> DataFrame:
     """The pairs for one block of items."""
-    seen, total = _frequencies(rows, known)
+    stores = T.StructType([rows.schema["id"], *T.StructType.fromDDL("words long, filled binary, terms binary")])
+    passages = stored(rows.mapInArrow(_passages(known), stores).where("words > 0"))
+    seen, total = _frequencies(passages, known)
     weights = _weights(known, seen, total)
-    basis = _directions(rows, known, weights)
+    basis = _directions(passages, weights)
 
     vectors = np.zeros((len(known.items), len(weights)), dtype=np.float32)
     for row, item in zip(vectors, known.items, strict=True):
@@ -259,20 +282,17 @@ def _leaks_of(rows: DataFrame, known: Benchmark) -> DataFrame:
     shared = rows.sparkSession.sparkContext.broadcast((known, weights, latent, raised))
 
     def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text"):
-            found = _search(part["text"], *shared.value)
+        for part in slices(batches, "terms", SLICE):
+            found = _search(_halves(part), *shared.value)
             owner = pa.array([x[0] for x in found], pa.int64())
             values = [pa.array([x[i] for x in found], pa.int64() if i == 1 else pa.float64()) for i in (1, 2, 3, 4)]
             yield pa.RecordBatch.from_arrays([part["id"].take(owner), *values], names=["id", "item_id", "cosine", "common", "answer"])
 
     schema = T.StructType([rows.schema["id"], *T.StructType.fromDDL("item_id long, cosine double, common double, answer double")])
-    return rows.mapInArrow(searched, schema)
+    return passages.mapInArrow(searched, schema)
 
 
-def _search(column: pa.Array, known: Benchmark, weights: np.ndarray, latent: np.ndarray, raised: np.ndarray) -> list[tuple[int, int, float, float, float]]:
-    words = _bare(column)
-    numbers = known.numbers(words)
-    halves = _halves(words, numbers)
+def _search(halves: Halves, known: Benchmark, weights: np.ndarray, latent: np.ndarray, raised: np.ndarray) -> list[tuple[int, int, float, float, float]]:
     weight = weights[halves.term]
     some = weight > 0
     half, term, weight = halves.half[some], halves.term[some], weight[some]
@@ -299,12 +319,13 @@ def _search(column: pa.Array, known: Benchmark, weights: np.ndarray, latent: np.
     cosine = passage / np.sqrt(square[near])[:, None]
 
     best: dict[tuple[int, int], tuple[float, float, float]] = {}
-    first_half = np.searchsorted(halves.doc, np.arange(len(words.first)))
+    start = np.searchsorted(halves.half, np.arange(halves.number + 1))
+    first_half = np.searchsorted(halves.doc, np.arange(halves.doc[-1] + 2))
     for at, item in zip(*np.nonzero(cosine >= COSINE), strict=True):
         doc = int(halves.doc[near[at]])
-        place = int(words.first[doc] + (near[at] - first_half[doc]) * HALF)
-        around = numbers[max(words.first[doc], place - HALF) : min(words.first[doc + 1], place + 3 * HALF + len(known.items[item]))]
-        around = around[(around >= 0) & (weights[around] > 0)]
+        low, high = max(int(near[at]) - 1, int(first_half[doc])), min(int(near[at]) + 4 + len(known.items[item]) // HALF, int(first_half[doc + 1]))
+        around = halves.term[start[low] : start[high]]
+        around = around[weights[around] > 0]
         shares = []
         for wanted in (known.items[item], known.answers[item]):
             content = wanted[weights[wanted] > 0]
