@@ -318,6 +318,10 @@ def _search(halves: Halves, known: Benchmark, weights: np.ndarray, latent: np.nd
     passage = sums[row[near]] + np.where(joined[near], 1, 0)[:, None] * sums[np.minimum(row[near] + 1, len(sums) - 1)]
     cosine = passage / np.sqrt(square[near])[:, None]
 
+    holds = np.zeros((len(known.items), len(weights)), dtype=bool)
+    for row, item in zip(holds, known.items, strict=True):
+        row[item] = True
+    there = np.zeros(len(weights), dtype=bool)
     best: dict[tuple[int, int], tuple[float, float, float]] = {}
     start = np.searchsorted(halves.half, np.arange(halves.number + 1))
     first_half = np.searchsorted(halves.doc, np.arange(halves.doc[-1] + 2))
@@ -325,12 +329,20 @@ def _search(halves: Halves, known: Benchmark, weights: np.ndarray, latent: np.nd
         doc = int(halves.doc[near[at]])
         low, high = max(int(near[at]) - 1, int(first_half[doc])), min(int(near[at]) + 4 + len(known.items[item]) // HALF, int(first_half[doc + 1]))
         around = halves.term[start[low] : start[high]]
-        around = around[weights[around] > 0]
-        shares = []
-        for wanted in (known.items[item], known.answers[item]):
-            content = wanted[weights[wanted] > 0]
-            shares.append(common_words(content, around) / len(content) if len(content) else 1.0)
-        if shares[0] >= SURE or shares[0] >= LIKELY and shares[1] >= ANSWER:
+        content = known.items[item][weights[known.items[item]] > 0]
+        # Only the item's own words can be common; often too few of them are there at all.
+        around = around[holds[item, around] & (weights[around] > 0)]
+        there[around] = True
+        enough = np.count_nonzero(there[content]) >= LIKELY * len(content)
+        there[around] = False
+        if not enough:
+            continue
+        shares = [common_words(content, around) / len(content) if len(content) else 1.0]
+        if shares[0] < LIKELY:
+            continue
+        answer = known.answers[item][weights[known.answers[item]] > 0]
+        shares.append(common_words(answer, around) / len(answer) if len(answer) else 1.0)
+        if shares[0] >= SURE or shares[1] >= ANSWER:
             key = (doc, known.ids[item])
             best[key] = max(best.get(key, (0.0, 0.0, 0.0)), (shares[0], shares[1], float(cosine[at, item] / raised[item])))
     return [(doc, item, cos, common, answer) for (doc, item), (common, answer, cos) in best.items()]
