@@ -17,7 +17,7 @@ from minekit.runtime import read_table
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop rejected documents, and boilerplate lines from the others."""
     verdicts = quality.judge(docs).where("kept").select("row", "frequent").dropDuplicates(["row"])
-    kept = docs.withColumn("row", quality.row_hash(docs)).join(verdicts, "row")
+    kept = _packed(docs).withColumn("row", quality.row_hash(docs)).join(verdicts, "row")
     cleaned = F.udf(quality.without_lines, "string", useArrow=True)("text", "frequent")
     return _with_text(docs, kept, cleaned)
 
@@ -35,24 +35,37 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir:
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages that an earlier document has; drop documents of which nothing is left."""
-    cut = repeats.remove_repeats(docs)
+    cut = repeats.remove_repeats(_packed(docs))
     return _with_text(docs, cut.where("repeats.n_removed = 0 or repeats.n_removed < repeats.n_words"), F.col("text"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that hold an item of the benchmark."""
+    """Drop documents that hold an item of the benchmark.
+
+    Null and blank texts hold none, so they stay. Rows that share an id are judged each by its own text, and texts as a whole.
+    """
     row = F.xxhash64("doc_id", "text")
     leaked = decontamination.leaks(docs.select(row.alias("row"), "text"), read_table(spark, data_dir, "benchmark"), "row")
-    return docs.withColumn("row", row).join(leaked.select("row").distinct(), "row", "left_anti").select(*docs.columns)
+    return _unpacked(docs, _packed(docs).withColumn("row", row).join(leaked.select("row").distinct(), "row", "left_anti"))
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of every document that is left."""
+    """Token ids of every document that is left, whole texts and repeated rows included; null texts have none."""
     return pieces.encode(docs, pieces.model_bytes())
 
 
+def _packed(docs: DataFrame) -> DataFrame:
+    """The columns that stages work on, and all but the text in `packed`, so that no other name can clash with theirs."""
+    return docs.select("doc_id", "text", "source", F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("packed"))
+
+
+def _unpacked(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """The columns of `docs` again."""
+    return rows.select(*[F.col("text") if c == "text" else F.col("packed")[c].alias(c) for c in docs.columns])
+
+
 def _with_text(docs: DataFrame, rows: DataFrame, text) -> DataFrame:
-    changed = rows.withColumn("text", text)
+    changed = _unpacked(docs, rows.withColumn("text", text))
     return changed.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
 
 
