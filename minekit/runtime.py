@@ -33,6 +33,13 @@ def task_count(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def scan_tasks(raw: DataFrame) -> int:
+    """Partitions for per-line work on a table just read: as many as its scan has, so that they grow with
+    the input, and at least ``task_count``. Streams have no size to go by."""
+    least = task_count(raw.sparkSession)
+    return least if raw.isStreaming else max(least, raw.rdd.getNumPartitions())
+
+
 def output_root(spark: SparkSession) -> str:
     """Folder under which jobs write their tables.
 

@@ -49,3 +49,19 @@ def test_large_sides_take_the_shuffle_join(spark, sf001):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_larger_tables_get_more_tasks(spark, tmp_path):
+    from minekit.sources.corpus import corpus_lines
+
+    path = str(tmp_path / "lines")
+    spark.range(2000).selectExpr("id AS line_id", "repeat(uuid(), 20) AS text").repartition(12).write.parquet(path)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    counts = []
+    try:
+        for size in ("128m", "20k"):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+            counts.append(corpus_lines(spark.read.parquet(path), ["line_id", "text"]).rdd.getNumPartitions())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert counts[1] > counts[0] >= 8
