@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from minekit.operators import text as ops
+from minekit.operators import usage
 from minekit.runtime import job_dir
 from minekit.sources.corpus import CORPUS_COLUMNS, read_corpus
 from minekit.sources.word_index import WordIndex
@@ -114,6 +115,17 @@ def word_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     return WordIndex.write(read_corpus(spark, data_dir), job_dir(spark, "word_index", data_dir, out_dir)).table()
 
 
+def similar_words(spark: SparkSession, data_dir: str, threshold: int = PMI_THRESHOLD) -> DataFrame:
+    """token, rank, similar_token, similarity: the five words used most like each frequent word."""
+    return usage.similar_words(read_corpus(spark, data_dir), threshold)
+
+
+def play_typical_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """play_id, rank, token, lines_in_play, lines_in_corpus, score: the ten words that set each play apart."""
+    lines = read_corpus(spark, data_dir, columns=("line_id", "play_id", "text"))
+    return usage.typical_words(lines, "play_id").withColumnRenamed("lines_in_group", "lines_in_play")
+
+
 def corpus_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row: lines, empty_lines, token_occurrences, distinct_tokens, distinct_pairs."""
     return ops.corpus_profile(read_corpus(spark, data_dir))
@@ -255,3 +267,42 @@ WORD_INDEX_SQL = "WITH" + CORPUS_TOKENS_SQL + """,
 places AS (SELECT line_id, unnest(tokens) AS token, generate_subscripts(tokens, 1) - 1 AS position FROM toks)
 SELECT token, line_id, count(*)::BIGINT AS occurrences, min(position)::INT AS first_position FROM places GROUP BY token, line_id
 """
+
+SIMILAR_WORDS_SQL = "WITH" + CORPUS_TOKENS_SQL + "," + _COOC_SQL + """,
+weights AS (
+  SELECT c.token1 AS token, c.token2 AS partner,
+         log10((c.cooc_count::DOUBLE * n.n) / (v1.line_count::DOUBLE * v2.line_count)) AS weight
+  FROM cooc c JOIN vocab v1 ON v1.token = c.token1 JOIN vocab v2 ON v2.token = c.token2, n
+  WHERE c.cooc_count * n.n > v1.line_count * v2.line_count
+),
+lengths AS (SELECT token, sqrt(sum(weight * weight)) AS length FROM weights GROUP BY token),
+products AS (
+  SELECT a.token, b.token AS similar_token, sum(a.weight * b.weight) AS product
+  FROM weights a JOIN weights b ON a.partner = b.partner AND a.token <> b.token GROUP BY a.token, b.token
+),
+cosines AS (
+  SELECT token, similar_token, product / (l1.length * l2.length) AS similarity
+  FROM products JOIN lengths l1 USING (token) JOIN lengths l2 ON l2.token = similar_token
+)
+SELECT token, (row_number() OVER (PARTITION BY token ORDER BY round(similarity, 9) DESC, similar_token))::INT AS rank, similar_token, similarity
+FROM cosines QUALIFY rank <= 5
+"""
+
+PLAY_TYPICAL_WORDS_SQL = "WITH" + CORPUS_TOKENS_SQL + """,
+plays AS (SELECT play_id, count(*) AS p FROM lines GROUP BY play_id),
+held AS (SELECT play_id, token, count(*) AS a FROM occ JOIN lines USING (line_id) GROUP BY play_id, token),
+cells AS (
+  SELECT play_id, token, a AS lines_in_play, line_count AS lines_in_corpus,
+         [a, line_count - a, p - a, n - line_count - p + a] AS found,
+         [line_count * p / n, line_count * (n - p) / n, (n - line_count) * p / n, (n - line_count) * (n - p) / n] AS expected
+  FROM held JOIN plays USING (play_id) JOIN vocab USING (token), n WHERE a * n > line_count * p
+),
+scored AS (
+  SELECT play_id, token, lines_in_play, lines_in_corpus,
+         2 * list_sum([CASE WHEN found[i] = 0 THEN 0 ELSE found[i] * ln(found[i] / expected[i]) END FOR i IN [1, 2, 3, 4]]) AS score
+  FROM cells
+)
+SELECT play_id, (row_number() OVER (PARTITION BY play_id ORDER BY round(score, 9) DESC, token))::INT AS rank,
+       token, lines_in_play, lines_in_corpus, score
+FROM scored QUALIFY rank <= 10
+"""

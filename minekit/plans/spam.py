@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from minekit.operators import evaluation, linear, sgd
+from minekit.operators import evaluation, joint, linear, sgd
 from minekit.operators.ranking import global_positions
-from minekit.runtime import content_tag, cut_lineage, job_dir, read_table, try_read_parquet
+from minekit.runtime import content_tag, cut_lineage, job_dir, one_row, read_table, try_read_parquet
 from minekit.sources.instances import parse_instances, quarantined_instances
 from minekit.sources.model_text import (
     model_from_lines,
@@ -27,6 +27,7 @@ from minekit.sources.model_text import (
 COLLECTION = "feed_a"
 SEED = 1
 SHARDS = 4
+SWEPT_SHARDS = (1, 2, 4, 8, 16)
 
 
 class JobInterrupted(RuntimeError):
@@ -315,3 +316,55 @@ def spam_evaluate_per_collection(spark: SparkSession, data_dir: str, delta: floa
         F.coalesce("predicted_spam", F.lit(0)).alias("predicted_spam"),
         "one_minus_roca_pct",
     )
+
+
+def spam_classify_by_vote(spark: SparkSession, data_dir: str, delta: float = sgd.DELTA, out_dir: str | None = None) -> DataFrame:
+    """line_id, doc_id, label, spam_votes, prediction: one model per training collection votes on every test line.
+
+    A model votes spam if its score, rounded to 9 decimals, is positive. More than half of the
+    models must vote spam. A collection whose lines have no features has a model too, which
+    never does. The models and predictions are written, replacing earlier ones.
+    """
+    base = job_dir(spark, "spam_classify_by_vote", data_dir, out_dir)
+    models = spam_train_per_collection(spark, data_dir, delta, out_dir)
+    trained = _trainable(training_lines(spark, data_dir), None).agg(F.count_distinct("collection").alias("_models"))
+    tests = test_lines(spark, data_dir)
+    spam = linear.scores_by_model(tests, models, "collection").filter(F.round("score", 9) > 0)
+    votes = spam.groupBy("line_id").agg(F.count(F.lit(1)).cast("int").alias("spam_votes"))
+    voted = tests.join(votes, "line_id", "left").crossJoin(one_row(trained)).withColumn("spam_votes", F.coalesce("spam_votes", F.lit(0)))
+    verdict = F.when(2 * F.col("spam_votes") > F.col("_models"), "spam").otherwise("ham")
+    voted.select("line_id", "doc_id", "label", "spam_votes", verdict.alias("prediction")).write.mode("overwrite").parquet(base + "/predictions")
+    return spark.read.parquet(base + "/predictions")
+
+
+def spam_train_joint(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """feature, weight of the best model for all collections together; the text model folder is replaced."""
+    base = job_dir(spark, "spam_train_joint", data_dir, out_dir)
+    joint.train_jointly(_trainable(training_lines(spark, data_dir), None)).write.mode("overwrite").parquet(base + "/weights")
+    weights = spark.read.parquet(base + "/weights")
+    write_model_text(weights, base + "/model")
+    return weights
+
+
+def spam_train_sharded_sweep(spark: SparkSession, data_dir: str, shard_counts: tuple[int, ...] = SWEPT_SHARDS,
+                             collection: str = COLLECTION, delta: float = sgd.DELTA) -> DataFrame:
+    """shards, model_features, one_minus_roca_pct: what averaging more and more shards costs in quality.
+
+    The shards of all counts train side by side in the same jobs.
+    """
+    counts = F.explode(F.array(*[F.lit(n) for n in shard_counts])).alias("shards")
+    dealt = _trainable(training_lines(spark, data_dir), collection).select(counts, "line_id", "y", "features")
+    dealt = dealt.withColumn("shard", F.concat_ws("/", F.pmod("line_id", "shards"), "shards"))
+    weights = sgd.train_sequences(dealt, "shard", ["line_id"], delta).withColumn("shards", F.substring_index("shard", "/", -1).cast("int"))
+    filled = dealt.groupBy("shards").agg(F.count_distinct("shard").alias("_filled"))
+    sums = weights.groupBy("shards", "feature").agg(F.sum("weight").alias("_sum"))
+    models = cut_lineage(sums.join(filled, "shards").select("shards", "feature", (F.col("_sum") / F.col("_filled")).alias("weight")))
+    tests = test_lines(spark, data_dir)
+    known = linear.scores_by_model(tests, models, "shards")
+    scored = tests.select(counts, "line_id", "label").join(known, ["shards", "line_id"], "left")
+    scored = cut_lineage(scored.select("shards", "label", F.round(F.coalesce("score", F.lit(0.0)), 9).alias("score")))
+    quality = [(n, evaluation.one_minus_roca(scored.filter(F.col("shards") == n))) for n in shard_counts]
+    sizes = models.groupBy("shards").agg(F.count(F.lit(1)).alias("model_features"))
+    return spark.createDataFrame(quality, "shards int, one_minus_roca_pct double").join(sizes, "shards", "left").select(
+        "shards", F.coalesce("model_features", F.lit(0)).alias("model_features"), "one_minus_roca_pct"
+    )
