@@ -109,7 +109,7 @@ def write_shards(docs: DataFrame, ranks: bytes, path: str, key: int = 0, sequenc
     shards, width = _laid_out(docs, ranks, key, sequence, shard, per_file, id_column, text)
     start = F.col("first_slot") - F.col("first_slot") % width
     ranges = shards.withColumns({"from_slot": start, "to_slot": start + width})
-    writer = ranges.write.mode("overwrite")
+    writer = ranges.write.mode("overwrite").option("compression", "zstd")
     # Without rows no folder would be made, and the columns would be lost.
     (writer.partitionBy("from_slot", "to_slot") if width else writer).parquet(path)
     return open_shards(docs.sparkSession, path)
