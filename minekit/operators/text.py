@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from minekit.functions.text import distinct_sorted_tokens, tokenize
+from minekit.operators.pair_blocks import pair_counts
 from minekit.runtime import cut_lineage, one_row, task_count
 
 # Counted once per line beside its tokens, so that N comes with n(x); no token is empty.
@@ -260,13 +261,9 @@ def cooccurrence_unordered(sets: DataFrame, vocab: DataFrame, threshold: int) ->
     """
     check_threshold(threshold)
     ids = cut_lineage(token_ids(vocab.filter(F.col("line_count") >= threshold).select("token")))
-    counted = (
-        spread_pairs(encoded_sets(sets, ids), "ids")
-        .groupBy(pair_key(F.col("a"), F.col("b")).alias("pair"))
-        .agg(F.count(F.lit(1)).alias("cooc_count"))
-        .filter(F.col("cooc_count") >= threshold)
-    )
-    return decode_pairs(counted, ids).select("token1", "token2", "cooc_count")
+    counted = pair_counts(encoded_sets(sets, ids), ids.count(), threshold)
+    keyed = counted.select(pair_key(F.col("a"), F.col("b")).alias("pair"), F.col("n").alias("cooc_count"))
+    return decode_pairs(keyed, ids).select("token1", "token2", "cooc_count")
 
 
 def cooccurrence_counts(lines: DataFrame, threshold: int = 50) -> DataFrame:
