@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from minekit.functions.text import distinct_sorted_tokens, tokenize
-from minekit.operators.pair_blocks import pair_counts
+from minekit.operators.pair_blocks import pair_counts, pair_number
 from minekit.runtime import cut_lineage, one_row, task_count
 
 # Counted once per line beside its tokens, so that N comes with n(x); no token is empty.
@@ -372,13 +372,12 @@ def distinct_pair_count(lines: DataFrame) -> DataFrame:
     Counted over unordered pairs and doubled; no pruning is possible here.
     """
     sets = line_token_sets(lines)
-    ids = token_ids(token_line_counts(sets).select("token"))
+    ids = cut_lineage(token_ids(token_line_counts(sets).select("token")))
     return _distinct_pairs(sets, ids)
 
 
 def _distinct_pairs(sets: DataFrame, ids: DataFrame) -> DataFrame:
-    pairs = spread_pairs(encoded_sets(sets, ids), "ids")
-    return pairs.agg((F.count_distinct(pair_key(F.col("a"), F.col("b"))) * 2).alias("distinct_pairs"))
+    return pair_number(encoded_sets(sets, ids), ids.count()).select((F.col("pairs") * 2).alias("distinct_pairs"))
 
 
 def distinct_token_count(lines: DataFrame) -> DataFrame:
