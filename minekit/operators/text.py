@@ -239,22 +239,29 @@ def pair_key(a, b):
     return F.shiftleft(a.cast("bigint"), 32).bitwiseOR(b.cast("bigint"))
 
 
-def decode_pairs(keyed: DataFrame, ids: DataFrame, key: str = "pair") -> DataFrame:
-    """Replace ``key`` by token1, token2 through the id table (broadcast when small)."""
-    names = ids
+def decode_pairs(keyed: DataFrame, ids: DataFrame, key: str = "pair", counts: bool = False) -> DataFrame:
+    """Replace ``key`` by token1, token2 through the id table (broadcast when small).
+
+    With ``counts``, the table's line_count comes along as token1_count and token2_count.
+    """
+
+    def names(end: str, name: str) -> DataFrame:
+        count = [F.col("line_count").alias(f"{name}_count")] if counts else []
+        return ids.select(F.col("id").alias(end), F.col("token").alias(name), *count)
+
     low = F.lit(0xFFFFFFFF)
     split = keyed.select(
         "*", F.shiftright(F.col(key), 32).cast("int").alias("_a"), F.col(key).bitwiseAND(low).cast("int").alias("_b")
     ).drop(key)
     return (
-        split.join(names.select(F.col("id").alias("_a"), F.col("token").alias("token1")), "_a")
-        .join(names.select(F.col("id").alias("_b"), F.col("token").alias("token2")), "_b")
+        split.join(names("_a", "token1"), "_a")
+        .join(names("_b", "token2"), "_b")
         .drop("_a", "_b")
     )
 
 
-def cooccurrence_unordered(sets: DataFrame, vocab: DataFrame, threshold: int) -> DataFrame:
-    """token1 < token2, cooc_count = n(x, y) >= threshold, with frequency pruning.
+def cooccurrence_unordered(sets: DataFrame, vocab: DataFrame, threshold: int, with_counts: bool = False) -> DataFrame:
+    """token1 < token2, cooc_count = n(x, y) >= threshold, with frequency pruning; on request token1_count and token2_count too.
 
     Only tokens in at least ``threshold`` lines get ids and take part in pairs.
     Ids follow token order, so id order equals token order within a pair.
@@ -263,6 +270,8 @@ def cooccurrence_unordered(sets: DataFrame, vocab: DataFrame, threshold: int) ->
     ids = cut_lineage(token_ids(vocab.filter(F.col("line_count") >= threshold).select("token")))
     counted = pair_counts(encoded_sets(sets, ids), ids.count(), threshold)
     keyed = counted.select(pair_key(F.col("a"), F.col("b")).alias("pair"), F.col("n").alias("cooc_count"))
+    if with_counts:
+        return decode_pairs(keyed, cut_lineage(ids.join(vocab, "token")), counts=True)
     return decode_pairs(keyed, ids).select("token1", "token2", "cooc_count")
 
 
@@ -311,19 +320,7 @@ def pmi_unordered(lines: DataFrame, threshold: int = 50) -> DataFrame:
     check_threshold(threshold)
     sets = line_token_sets(lines)
     vocab, n = vocabulary(sets)
-    pairs = cooccurrence_unordered(sets, vocab, threshold)
-    frequent = vocab.filter(F.col("line_count") >= threshold)
-    joined = (
-        pairs.join(
-            frequent.select(F.col("token").alias("token1"), F.col("line_count").alias("token1_count")),
-            "token1",
-        )
-        .join(
-            frequent.select(F.col("token").alias("token2"), F.col("line_count").alias("token2_count")),
-            "token2",
-        )
-        .crossJoin(n)
-    )
+    joined = cooccurrence_unordered(sets, vocab, threshold, with_counts=True).crossJoin(n)
     lift = lift_expr("cooc_count", "_n", "token1_count", "token2_count")
     return joined.select(
         "token1",

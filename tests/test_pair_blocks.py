@@ -7,6 +7,7 @@ from itertools import combinations
 import pytest
 
 from minekit.operators import pair_blocks
+from minekit.operators import text as ops
 
 WORDS = 300
 
@@ -45,3 +46,9 @@ def test_only_pairs_asked_for(spark, sets, expected):
 def test_pair_number(sets, expected):
     assert pair_blocks.pair_number(sets, WORDS).first()["pairs"] == len(expected)
     assert pair_blocks.pair_number(sets.limit(0), WORDS).first()["pairs"] == 0
+
+
+@pytest.mark.parametrize("job", [ops.pmi])
+def test_no_row_for_every_pair(spark, job):
+    lines = spark.createDataFrame([(1, "a b c"), (2, "b c d")], "line_id bigint, text string")
+    assert "explode(slice(" not in job(lines)._jdf.queryExecution().optimizedPlan().toString()
