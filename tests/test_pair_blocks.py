@@ -48,7 +48,7 @@ def test_pair_number(sets, expected):
     assert pair_blocks.pair_number(sets.limit(0), WORDS).first()["pairs"] == 0
 
 
-@pytest.mark.parametrize("job", [ops.pmi, ops.pmi_ranked, approx.approx_pmi, approx.approx_cooccurrence_counts])
+@pytest.mark.parametrize("job", [ops.pmi, ops.pmi_ranked, approx.approx_pmi, approx.approx_cooccurrence_counts, ops.corpus_profile])
 def test_no_row_for_every_pair(spark, job):
     lines = spark.createDataFrame([(1, "a b c"), (2, "b c d")], "line_id bigint, text string")
     assert "explode(slice(" not in job(lines)._jdf.queryExecution().optimizedPlan().toString()
