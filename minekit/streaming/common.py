@@ -7,19 +7,22 @@ from typing import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 
-FILES_PER_BATCH = 1
+BATCH_BYTES_CONF = "minekit.stream.batch.bytes"
+#: Bytes of files that one micro-batch takes up, about; it takes one file at least.
+BATCH_BYTES = 64 << 20
 
 
-def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Stream every parquet file or folder named ``<table>*.parquet`` in ``data_dir``, oldest file first.
 
-    The schema is taken from the files present now, as a file stream needs one up front.
+    Each micro-batch has a fixed cost, for its jobs and state, so its size goes by bytes: waiting small
+    files are taken together. ``minekit.stream.batch.bytes`` changes the size. The schema is taken from the files present now, as a file stream needs one up front.
     """
     path = f"{data_dir.rstrip('/')}/{table}*.parquet"
     schema = spark.read.parquet(path).schema
     return (
         spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", int(spark.conf.get(BATCH_BYTES_CONF, str(BATCH_BYTES))))
         .parquet(path)
     )
 

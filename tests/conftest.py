@@ -47,6 +47,7 @@ def spark(scratch):
         .config("spark.driver.memory", "6g")
         .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
         .config("minekit.output.dir", os.path.join(scratch, "out"))
+        .config("minekit.stream.batch.bytes", "1")  # a micro-batch per file, so that streams can be stopped between files
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

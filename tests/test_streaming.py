@@ -10,6 +10,7 @@ from minekit.streaming import corpus as corpus_stream
 from minekit.streaming import graph as graph_stream
 from minekit.streaming import requests as requests_stream
 from minekit.streaming import spam as spam_stream
+from minekit.streaming.common import run_until_caught_up, stream_table
 from oracle import rows_of
 
 
@@ -107,3 +108,15 @@ def test_spam_streams(spark, sf001, scratch):
     train_src = arrived(spark, sf001, "spam_train", pieces=1)
     model = spam_stream.spam_train_online_stream(spark, train_src, out_dir=out)
     same(model, spam.spam_train_model(spark, sf001))
+
+
+def test_small_files_share_a_batch(spark, sf001):
+    src = arrived(spark, sf001, "play_lines")
+    spark.conf.set("minekit.stream.batch.bytes", str(1 << 26))
+    out, batches = tempfile.mkdtemp(prefix="batches-"), []
+    try:
+        lines = stream_table(spark, src, "play_lines")
+        run_until_caught_up(lines, lambda df, batch_id: batches.append(df.count()), out, "append")
+    finally:
+        spark.conf.set("minekit.stream.batch.bytes", "1")
+    assert len(batches) == 1 and batches[0] == sum(spark.read.parquet(f"{src}/{f}").count() for f in os.listdir(src) if f.startswith("play_lines"))
