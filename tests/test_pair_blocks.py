@@ -43,6 +43,18 @@ def test_only_pairs_asked_for(spark, sets, expected):
     assert sorted((r.a, r.b, r.n) for r in found) == [(*pair, expected[pair]) for pair in asked]
 
 
+def test_partners_of_words_asked_for(spark, sets, expected):
+    asked = spark.createDataFrame([(1, 1), (9, 3), (WORDS, 1)], "x int, least int")
+    found = pair_blocks.partner_counts(sets, WORDS, asked).collect()
+    both = Counter({**expected, **{(b, a): n for (a, b), n in expected.items()}})
+    assert sorted((r.x, r.y, r.n) for r in found) == sorted((a, b, n) for (a, b), n in both.items() if a in (1, WORDS) or a == 9 and n >= 3)
+    some = pair_blocks.partner_counts(sets, WORDS, asked, 2).collect()
+    for x in (1, 9, WORDS):
+        best = [sorted((-r.n, r.y) for r in rows if r.x == x)[:2] for rows in (found, some)]
+        assert best[0] == best[1]
+    assert len(some) < len(found)
+
+
 def test_pair_number(sets, expected):
     assert pair_blocks.pair_number(sets, WORDS).first()["pairs"] == len(expected)
     assert pair_blocks.pair_number(sets.limit(0), WORDS).first()["pairs"] == 0
