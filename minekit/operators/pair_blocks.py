@@ -25,6 +25,8 @@ LEAST_GROUPS = 8
 STEP = 1 << 20
 #: From so many pairs on, a line's share of a block is added on its own.
 LONG = 256
+#: Words on each side of a stored table of counters. Tables stored with another number can't be added to these.
+TABLE_WORDS = 6000
 _PACKED = "block int, sizes binary, firsts binary, seconds binary"
 
 
@@ -183,3 +185,69 @@ def pair_number(sets: DataFrame, words: int) -> DataFrame:
 
     found = _per_block(_packed_lines(sets, groups), groups).mapInArrow(count, "pairs bigint")
     return found.agg(F.coalesce(F.sum("pairs"), F.lit(0)).alias("pairs"))
+
+
+def _compressed(counts: np.ndarray) -> bytes:
+    return pa.compress(counts.tobytes(), codec="zstd", asbytes=True)
+
+
+def _counters(packed: bytes, kind: type, shape: tuple[int, int]) -> np.ndarray:
+    size = shape[0] * shape[1] * np.dtype(kind).itemsize
+    return np.frombuffer(pa.decompress(packed, decompressed_size=size, codec="zstd", asbytes=True), kind).reshape(shape)
+
+
+def counter_tables(sets: DataFrame, words: int) -> DataFrame:
+    """i, j, start, rows, low, high: the counters of all pairs of words that share a line, about a byte for each pair.
+
+    ``sets`` and ``words`` are as for ``pair_counts``. A pair has the same place in the tables of every
+    corpus whose words have the same ids, also if one has more words, so stored tables can be added up with ``pairs_in_tables``.
+    """
+    width = TABLE_WORDS
+    groups = max(1, -(-words // width))
+
+    def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for i, j, table, _ in _tables(batches, groups, width):
+            for start in range(0, width, STEP // width):
+                some = table[start : start + STEP // width]
+                if some.any():
+                    # Nearly all counters fit in a byte, which leaves little to compress in the rest.
+                    packed = [_compressed(some.astype(np.uint8)), _compressed(some >> 8)]
+                    values = [*(pa.array([v], pa.int32()) for v in (i, j, start, len(some))), *(pa.array([v], pa.binary()) for v in packed)]
+                    yield pa.RecordBatch.from_arrays(values, ["i", "j", "start", "rows", "low", "high"])
+
+    # Words of consecutive ids form a group, so that later words only add groups.
+    placed = F.transform("ids", lambda x: ((x - 1) % width * groups + F.floor((x - 1) / width)).cast("int"))
+    packed = _packed_lines(sets.select(placed.alias("ids")), groups)
+    return _per_block(packed, groups).mapInArrow(store, "i int, j int, start int, rows int, low binary, high binary")
+
+
+def pairs_in_tables(tables: DataFrame, least: int = 1, one_corpus: bool = False) -> DataFrame:
+    """a, b, n for ids a < b: the sum n of their counters in all ``tables``, where it is ``least`` or more.
+
+    Tables of ``one_corpus`` hold each pair once and are not shuffled.
+    """
+    width = TABLE_WORDS
+
+    def pairs(i: int, j: int, start: int, rows: int, packed: list[tuple[bytes, bytes]]) -> pa.RecordBatch:
+        total = np.zeros((rows, width), np.int64)
+        for low, high in packed:
+            total += _counters(low, np.uint8, total.shape)
+            total += _counters(high, np.int32, total.shape).astype(np.int64) << 8
+        r, c = np.nonzero(total >= least)
+        x, y = i * width + start + r + 1, j * width + c + 1
+        columns = np.minimum(x, y).astype(np.int32), np.maximum(x, y).astype(np.int32), total[r, c]
+        return pa.RecordBatch.from_arrays([pa.array(v) for v in columns], ["a", "b", "n"])
+
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for *place, low, high in zip(*(c.to_pylist() for c in batch.columns)):
+                yield pairs(*place, [(low, high)])
+
+    def added(part: pa.Table) -> pa.Table:
+        *place, low, high = (c.to_pylist() for c in part.columns)
+        return pa.Table.from_batches([pairs(*(v[0] for v in place), list(zip(low, high)))])
+
+    tables = tables.select("i", "j", "start", "rows", "low", "high")
+    if one_corpus:
+        return tables.mapInArrow(each, "a int, b int, n bigint")
+    return tables.groupBy("i", "j", "start").applyInArrow(added, "a int, b int, n bigint")

@@ -5,6 +5,7 @@ from collections import Counter
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from minekit.operators import approx, pair_blocks
 from minekit.operators import text as ops
@@ -60,6 +61,21 @@ def test_pair_number(sets, expected):
     assert pair_blocks.pair_number(sets.limit(0), WORDS).first()["pairs"] == 0
 
 
+def test_stored_tables_add_up(spark, sets, lines, expected, monkeypatch):
+    monkeypatch.setattr(pair_blocks, "TABLE_WORDS", 70)
+    few = [[x for x in ids if x <= 100] for ids in lines[::2]]
+    fewer = spark.createDataFrame([(ids,) for ids in few], "ids array<int>")
+    one, other = pair_blocks.counter_tables(sets, WORDS), pair_blocks.counter_tables(fewer, 100)
+    assert {(r.a, r.b): r.n for r in pair_blocks.pairs_in_tables(one, one_corpus=True).collect()} == expected
+    both = expected + Counter(pair for ids in few for pair in combinations(ids, 2))
+    assert {(r.a, r.b): r.n for r in pair_blocks.pairs_in_tables(one.union(other), 3).collect()} == {pair: n for pair, n in both.items() if n >= 3}
+
+
+def test_counters_beyond_a_byte(spark):
+    sets = spark.range(70_000).select(F.array(F.lit(1), F.lit(2)).alias("ids"))
+    assert [tuple(r) for r in pair_blocks.pairs_in_tables(pair_blocks.counter_tables(sets, 2)).collect()] == [(1, 2, 70_000)]
+
+
 @pytest.mark.parametrize("job", [ops.pmi, ops.pmi_ranked, approx.approx_pmi, approx.approx_cooccurrence_counts, ops.corpus_profile])
 def test_no_row_for_every_pair(spark, job):
     lines = spark.createDataFrame([(1, "a b c"), (2, "b c d")], "line_id bigint, text string")
