@@ -229,13 +229,14 @@ def pairs_in_tables(tables: DataFrame, least: int = 1, one_corpus: bool = False)
     width = TABLE_WORDS
 
     def pairs(i: int, j: int, start: int, rows: int, packed: list[tuple[bytes, bytes]]) -> pa.RecordBatch:
-        total = np.zeros((rows, width), np.int64)
+        total = 0
         for low, high in packed:
-            total += _counters(low, np.uint8, total.shape)
-            total += _counters(high, np.int32, total.shape).astype(np.int64) << 8
+            counts = _counters(high, np.int32, (rows, width)) << 8
+            counts |= _counters(low, np.uint8, counts.shape)
+            total = counts if len(packed) == 1 else total + counts.astype(np.int64)
         r, c = np.nonzero(total >= least)
         x, y = i * width + start + r + 1, j * width + c + 1
-        columns = np.minimum(x, y).astype(np.int32), np.maximum(x, y).astype(np.int32), total[r, c]
+        columns = np.minimum(x, y).astype(np.int32), np.maximum(x, y).astype(np.int32), total[r, c].astype(np.int64)
         return pa.RecordBatch.from_arrays([pa.array(v) for v in columns], ["a", "b", "n"])
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,10 +1,12 @@
 """Streaming corpus jobs: running token line counts and a continuously refreshed PMI table.
 
-Lines are de-duplicated by ``line_id`` in streaming state. Every line emits
+The token counts de-duplicate lines by ``line_id`` in streaming state. Every line emits
 one key per distinct token plus one line key (token ``""``, which no token
-can be), so one stateful count yields both ``N`` and ``n(x)``; the PMI job adds
-one key per unordered token pair. Updated counts are appended per batch
+can be), so one stateful count yields both ``N`` and ``n(x)``. Updated counts are appended per batch
 (counts only grow, so the current value of a key is its largest count).
+
+The PMI job merges each micro-batch into stored counts, as a load of its own (see
+``minekit.plans.incremental``). These are its state, as there are far too many pairs for a row of streaming state each.
 """
 
 from __future__ import annotations
@@ -13,9 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from minekit.operators import text as ops
-from minekit.operators.text import LINE_KEY, spread_pairs
+from minekit.operators.text import LINE_KEY
 from minekit.plans import corpus as corpus_plans
+from minekit.plans import incremental
 from minekit.runtime import job_dir, one_row
+from minekit.sources.corpus import corpus_lines
 from minekit.streaming.common import run_until_caught_up, stream_table
 
 THRESHOLD = 50
@@ -55,46 +59,24 @@ def token_counts_stream(spark: SparkSession, data_dir: str, out_dir: str | None
     )
 
 
-def _pmi_table(spark: SparkSession, counts_path: str, threshold: int) -> DataFrame:
-    current = current_counts(spark, counts_path, ["k1", "k2"])
-    n = one_row(current.filter((F.col("k1") == LINE_KEY) & (F.col("k2") == LINE_KEY)).select(F.col("count").alias("_n")))
-    vocab = current.filter((F.col("k1") != LINE_KEY) & (F.col("k2") == LINE_KEY)).select(
-        F.col("k1").alias("token"), F.col("count").alias("line_count")
-    )
-    pairs = current.filter((F.col("k2") != LINE_KEY) & (F.col("count") >= threshold)).select(
-        F.col("k1").alias("token1"), F.col("k2").alias("token2"), F.col("count").alias("cooc_count")
-    )
-    joined = (
-        pairs.join(vocab.select(F.col("token").alias("token1"), F.col("line_count").alias("token1_count")), "token1")
-        .join(vocab.select(F.col("token").alias("token2"), F.col("line_count").alias("token2_count")), "token2")
-        .crossJoin(n)
-    )
-    lift = ops.lift_expr("cooc_count", "_n", "token1_count", "token2_count")
-    one_way = joined.select("token1", "token2", "cooc_count", "token1_count", "token2_count", F.log10(lift).alias("pmi"))
-    return ops.mirror_pairs(
-        one_way, ["pmi", "cooc_count"], swap={"token1_count": "token2_count", "token2_count": "token1_count"}
-    ).select("token1", "token2", "pmi", "cooc_count", "token1_count", "token2_count")
-
-
 def corpus_pmi_stream(spark: SparkSession, data_dir: str, threshold: int = THRESHOLD, out_dir: str | None = None,
                       max_batches: int | None = None) -> DataFrame:
     """The PMI table (threshold ``threshold``) over all lines received so far.
 
-    Each batch stores only the counts it changed. Every new line changes ``N`` and so
+    Each batch stores only the counts of its own new lines. Every new line changes ``N`` and so
     all PMI values, which is why they are computed from the stored counts once the
     stream has caught up, for any threshold.
     """
     ops.check_threshold(threshold)
     base = job_dir(spark, "corpus_pmi_stream", data_dir, out_dir)
-    sets = ops.line_token_sets(_distinct_lines(spark, data_dir))
-    singles = sets.select(
-        F.explode(F.array_union(F.array(F.lit(LINE_KEY)), F.col("tokens"))).alias("k1"), F.lit(LINE_KEY).alias("k2")
-    )
-    doubles = spread_pairs(sets, "tokens").select(F.col("a").alias("k1"), F.col("b").alias("k2"))
-    counts = singles.unionByName(doubles).groupBy("k1", "k2").count()
-    run_until_caught_up(counts, _write_updates(base + "/counts"), base + "/checkpoint", max_batches=max_batches)
+    store = f"{base}/{incremental.STORE}"
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        incremental.merge_new_lines(spark, corpus_lines(batch, ("line_id", "text")), store, batch_id)
+
+    run_until_caught_up(stream_table(spark, data_dir, "play_lines"), on_batch, base + "/progress", "append", max_batches)
     table = f"{base}/pmi/t={threshold}"
-    _pmi_table(spark, base + "/counts", threshold).write.mode("overwrite").parquet(table)
+    incremental.pmi_from_totals(spark, store, threshold).write.mode("overwrite").parquet(table)
     return spark.read.parquet(table)
 
 

@@ -6,6 +6,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from minekit.plans import corpus, graph, incremental, requests, spam
+from minekit.runtime import job_dir
 from minekit.streaming import corpus as corpus_stream
 from minekit.streaming import graph as graph_stream
 from minekit.streaming import requests as requests_stream
@@ -79,6 +80,14 @@ def test_incremental_pmi_over_loads(spark, sf001, scratch):
     same(again, corpus.corpus_pmi(spark, sf001, threshold=5))
 
 
+def test_pairs_are_stored_as_tables_of_counters(spark, sf001, scratch):
+    for job, name in [(incremental.corpus_pmi_incremental, "corpus_pmi_incremental"), (corpus_stream.corpus_pmi_stream, "corpus_pmi_stream")]:
+        out = f"{scratch}/few-rows-{name}"
+        job(spark, sf001, out_dir=out)
+        stored = spark.read.parquet(f"{job_dir(spark, name, sf001, out)}/{incremental.STORE}/pairs")
+        assert 0 < stored.count() < 200
+
+
 def test_request_streams(spark, sf001, scratch):
     src = arrived(spark, sf001, "word_requests", extra=("play_lines",), order="request_id")
     out = scratch + "/stream-requests"
