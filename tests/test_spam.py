@@ -229,3 +229,27 @@ def test_skipped_lines_are_counted(spark, scratch):
     spam.spam_train_model(spark, folder, collection="c", out_dir=out)
     path = job_dir(spark, "spam_train_model", folder, out) + "/skipped_count"
     assert spark.read.parquet(path).first()["skipped_lines"] == 2
+
+
+def test_long_sequences_get_few_chunks(spark):
+    inst = spark.range(500).selectExpr("'s' seq", "id line_id", "array('f') features")
+    assert sgd.chunk_count(sgd.chunk_plan(inst, "seq", ["line_id"], budget=10)) == 100
+    assert sgd.chunk_count(sgd.chunk_plan(inst, "seq", ["line_id"], budget=10, most=4)) == 4
+
+
+def test_sequences_of_different_length_keep_their_weights(spark):
+    # Made-up documents; sequence "t" ends many chunks before "s", and repeats features within a document.
+    docs = [("s", i, i % 2, [f"f{i % 7}", f"f{i % 3}"]) for i in range(60)] + [("t", i, 1, ["f1", "f1", "x"]) for i in range(9)]
+    inst = spark.createDataFrame(docs, "seq string, line_id bigint, y int, features array<string>")
+    whole = {(r["seq"], r["feature"]): r["weight"] for r in sgd.train_sequences(inst, "seq", ["line_id"], 0.5).collect()}
+    rows = sgd.train_sequences(inst, "seq", ["line_id"], 0.5, budget=30).collect()
+    assert len(rows) == len(whole) == 9
+    assert {(r["seq"], r["feature"]): r["weight"] for r in rows} == whole
+
+
+def test_each_chunk_is_replayed_once(spark, capsys):
+    inst = spark.createDataFrame([("s", 1, 1, ["f"])], "seq string, line_id bigint, y int, features array<string>")
+    start = spark.createDataFrame([("s", "g", 1.0)], "seq string, feature string, weight double")
+    touched = sgd.train_chunk(inst, start, "seq", ["line_id"])
+    sgd.merge_weights(start, touched, "seq").explain()
+    assert capsys.readouterr().out.count("FlatMapCoGroups") == 1
