@@ -35,3 +35,22 @@ def test_typical_words_of_small_plays(spark):
     assert [tuple(r)[:5] for r in got] == [(1, 1, "storm", 1, 1), (2, 1, "calm", 2, 2), (2, 2, "the", 1, 1)]
     # "calm" stands in both lines of play 2 and in none of the three others.
     assert math.isclose(got[1].score, 2 * (2 * math.log(5 / 2) + 3 * math.log(5 / 3)))
+
+
+def test_similar_words_shuffle_no_table_of_all_pairs(spark, monkeypatch):
+    # Made-up lines; groups of 2 words, so that most similar words come from other groups, and some are equally similar.
+    monkeypatch.setattr(usage, "GROUP_WORDS", 2)
+    rows = [(i, " ".join(f"{a}{b}" for a in "xyz" for b in "abcdefg" if (i + ord(a) * ord(b)) % 5 < 2)) for i in range(60)]
+    lines = spark.createDataFrame(rows, "line_id bigint, text string")
+    weight = {}
+    for r in usage.partner_weights(lines, 1).collect():
+        weight.setdefault(r.token, {})[r.partner] = r.weight
+    length = {w: sum(v * v for v in own.values()) ** 0.5 for w, own in weight.items()}
+    want = {}
+    for w, own in weight.items():
+        cosines = [(sum(v * weight[z].get(p, 0) for p, v in own.items()) / length[w] / length[z], z) for z in weight if z != w and own.keys() & weight[z].keys()]
+        best = sorted((-round(c, 9), z) for c, z in cosines)[:5]
+        want |= {(w, rank): (z, -c) for rank, (c, z) in enumerate(best, 1)}
+    found = usage.similar_words(lines, threshold=1)
+    assert {(r.token, r.rank): (r.similar_token, round(r.similarity, 9)) for r in found.collect()} == want
+    assert "FlatMapGroupsInArrow" in found._jdf.queryExecution().toString()
