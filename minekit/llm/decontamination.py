@@ -39,8 +39,8 @@ COSINE = 0.2
 #: Share of an item's weighted words found in order that proves it, alone or with most of the answer's.
 SURE, LIKELY, ANSWER = 0.75, 0.5, 0.75
 _MATRIX_ROWS = 256
-#: Bytes of terms that a task works on at a time.
-SLICE = 1 << 20
+#: Bytes of terms, and of text, that a task works on at a time.
+SLICE, TEXT_SLICE = 1 << 20, 1 << 19
 #: Items times their words in a block of the benchmark, at most; matrices of that size go to every task.
 BLOCK_CELLS = 1 << 24
 
@@ -118,7 +118,7 @@ def _passages(known: Benchmark):
     """Per document its number of words, and the terms of each half passage, so that texts are split into words only once."""
 
     def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text"):
+        for part in slices(batches, "text", TEXT_SLICE):
             words = _bare(part["text"])
             numbers = known.numbers(words)
             counts = words.counts()

@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text that a task turns into arrays at a time; a longer document stands alone.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 #: 0 white space, 1 part of a word, 2 ASCII punctuation where it is kept apart.
 _KIND = np.ones(256, dtype=np.uint8)
@@ -96,9 +96,13 @@ def _hashes(data: np.ndarray, inside: np.ndarray, start: np.ndarray, end: np.nda
         return np.zeros(0, dtype=np.uint64)
     length = end - start
     first = np.cumsum(length) - length
-    place = np.arange(int(length.sum()), dtype=np.int64) - np.repeat(first, length)
-    power = np.cumprod(np.full(int(length.max()), _BASE, dtype=np.uint64))
-    return mix(np.add.reduceat(_SPREAD[data[inside]] * power[place], first) + length.astype(np.uint64))
+    # Each array has 8 bytes for every byte of text, so no more than two are kept at a time.
+    place = np.arange(int(length.sum()), dtype=np.int64)
+    place -= np.repeat(first, length)
+    value = np.cumprod(np.full(int(length.max()), _BASE, dtype=np.uint64))[place]
+    del place
+    value *= _SPREAD[data[inside]]
+    return mix(np.add.reduceat(value, first) + length.astype(np.uint64))
 
 
 def grams(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -124,3 +128,5 @@ def slices(batches: Iterator[pa.RecordBatch], text: str, most: int = SLICE_BYTES
             to = max(at + 1, int(np.searchsorted(size, before + most, side="right")))
             yield batch.slice(at, to - at)
             at = to
+    # Python workers outlive their tasks and would hold this memory beside that of the next ones.
+    pa.default_memory_pool().release_unused()
