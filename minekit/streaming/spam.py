@@ -23,7 +23,8 @@ def spam_classify_stream(spark: SparkSession, data_dir: str, out_dir: str | None
                          max_batches: int | None = None) -> DataFrame:
     """line_id, doc_id, label, score, prediction for every test line received."""
     base = job_dir(spark, "spam_classify_stream", data_dir, out_dir)
-    model = cut_lineage(model_from_lines(read_table(spark, data_dir, "model_lines")))
+    # A merge join keeps the model, which may be large, from passing through Spark's driver with every micro-batch.
+    model = cut_lineage(model_from_lines(read_table(spark, data_dir, "model_lines"))).hint("merge")
     lines = parse_instances(stream_table(spark, data_dir, "spam_test").dropDuplicates(["line_id"]))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:

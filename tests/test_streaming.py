@@ -5,6 +5,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from minekit.operators import linear
 from minekit.plans import corpus, graph, incremental, requests, spam
 from minekit.runtime import job_dir
 from minekit.streaming import corpus as corpus_stream
@@ -13,6 +14,7 @@ from minekit.streaming import requests as requests_stream
 from minekit.streaming import spam as spam_stream
 from minekit.streaming.common import run_until_caught_up, stream_table
 from oracle import rows_of
+from tables import data_dir
 
 
 def split_table(spark, src, table, pieces, dst, order="line_id", extra=()):
@@ -129,3 +131,18 @@ def test_small_files_share_a_batch(spark, sf001):
     finally:
         spark.conf.set("minekit.stream.batch.bytes", "1")
     assert len(batches) == 1 and batches[0] == sum(spark.read.parquet(f"{src}/{f}").count() for f in os.listdir(src) if f.startswith("play_lines"))
+
+
+def test_model_is_not_sent_through_the_driver_per_batch(spark, scratch, monkeypatch):
+    src = data_dir(spark, spam_test=[(1, "a spam 1 2"), (2, "b ham 3")], model_lines=[("part-00000", "('1', 0.5)"), ("part-00000", "('3', -0.5)")])
+    plans, classify = [], linear.classify
+
+    def noted(batch, model):
+        found = classify(batch, model)
+        plans.append(found._jdf.queryExecution().executedPlan().toString())
+        return found
+
+    monkeypatch.setattr(linear, "classify", noted)
+    final = spam_stream.spam_classify_stream(spark, src, out_dir=scratch + "/stream-join")
+    assert {(r.line_id, r.prediction) for r in final.collect()} == {(1, "spam"), (2, "ham")}
+    assert plans and not any("Broadcast" in plan for plan in plans)
